@@ -49,10 +49,7 @@ def rfm_standardize(spark: SparkSession, folder: str) -> DataFrame:
 def clustered_customers(spark: SparkSession, folder: str, runs: int = 8, seed: int = 42) -> DataFrame:
     """Customer RFM rows with their cluster; fewer than four customers raise."""
     rfm = seg.customer_rfm(dated_sales(spark, folder))
-    clustered = seg.cluster_customers(rfm, runs=runs, seed=seed)
-    if clustered.where(F.col("cluster").isNull()).limit(1).count():
-        raise ValueError(f"segmentation into {seg.K} clusters needs at least {seg.K} customers")
-    return _drop_key(clustered)
+    return _drop_key(seg.cluster_customers(rfm, runs=runs, seed=seed, require_k=True))
 
 
 def customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
