@@ -13,13 +13,13 @@ import math
 import numpy as np
 
 
-def test_count(n: int, test_size: float = 0.2) -> int:
+def holdout_count(n: int, test_size: float = 0.2) -> int:
     return int(math.ceil(test_size * n))
 
 
-def test_positions(n: int, test_size: float = 0.2, seed: int = 42) -> list[int]:
+def holdout_positions(n: int, test_size: float = 0.2, seed: int = 42) -> list[int]:
     """1-based positions of the test items among ``n`` ordered items."""
     if n < 1:
         return []
     perm = np.random.RandomState(seed).permutation(n)
-    return sorted(int(p) + 1 for p in perm[:test_count(n, test_size)])
+    return sorted(int(p) + 1 for p in perm[:holdout_count(n, test_size)])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.columns import money_total, month_label
-from tillroll.functions.holdout import test_positions
+from tillroll.functions.holdout import holdout_positions
 
 HORIZON = 12
 
@@ -69,7 +69,7 @@ def holdout_split(indexed: DataFrame, groups: tuple[str, ...] = OVERALL, test_si
     schema = T.StructType([T.StructField("n", T.LongType(), False),
                            T.StructField("month_index", T.LongType(), False)])
     tests = spark.createDataFrame(
-        [(n, p) for n in distinct_n for p in test_positions(n, test_size, seed)], schema)
+        [(n, p) for n in distinct_n for p in holdout_positions(n, test_size, seed)], schema)
     flagged = indexed.join(lengths, list(groups), "inner")
     return (flagged.join(F.broadcast(tests.withColumn("is_test", F.lit(True))),
                          ["n", "month_index"], "left")
