@@ -118,10 +118,17 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).count().where(F.col("count") > 1)
 
 
+DIMENSION_KEYS = {"time_dim": "time_key", "customer_dim": "customer_id",
+                  "country_dim": "country_id", "product_dim": "product_id"}
+
+
 def assert_one_row_per_key(star: Star) -> None:
-    """Raise if any dimension holds a key twice (one small job per dimension)."""
-    keys = {"time_dim": "time_key", "customer_dim": "customer_id",
-            "country_dim": "country_id", "product_dim": "product_id"}
-    for name, key in keys.items():
-        if duplicate_keys(getattr(star, name), key).limit(1).count():
-            raise ValueError(f"{name} has a key on more than one row")
+    """Raise if any dimension holds a key twice (one job checks all four)."""
+    found = None
+    for name, key in DIMENSION_KEYS.items():
+        dup = duplicate_keys(getattr(star, name), key).select(
+            F.lit(name).alias("dimension"), F.col(key).cast("string").alias("key"))
+        found = dup if found is None else found.unionByName(dup)
+    row = found.limit(1).first()
+    if row is not None:
+        raise ValueError(f"{row['dimension']} has key {row['key']} on more than one row")

@@ -46,11 +46,15 @@ VIEW_SCHEMA = T.StructType([
 # Legacy CSV exports
 
 def run_csv_source(rows: DataFrame, out: str) -> DataFrame:
-    """Parse export lines, write good rows and the quarantine; return good rows."""
-    parsed = csv_lines.parse_export_lines(rows)
-    csv_lines.good_rows(parsed).write.parquet(f"{out}/good")
-    csv_lines.quarantined(parsed).write.parquet(f"{out}/quarantine")
-    return rows.sparkSession.read.schema(schemas.CLEAN_CSV).parquet(f"{out}/good")
+    """Parse export lines in one pass and store them under ``out/lines``.
+
+    The table is partitioned by ``status``: ``good`` rows hold the typed
+    fields, ``quarantine`` rows the line's text and the reason it failed.
+    Returns the good rows, read back.
+    """
+    csv_lines.parse_export_lines(rows).select(*csv_lines.stored_columns()).write \
+        .partitionBy("status").parquet(f"{out}/lines")
+    return csv_lines.stored_good_rows(rows.sparkSession, f"{out}/lines")
 
 
 def clean_csv_source(spark: SparkSession, folder: str) -> DataFrame:

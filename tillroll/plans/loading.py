@@ -13,10 +13,10 @@ from pyspark.sql import types as T
 
 from tillroll import schemas
 from tillroll.operators import cleaning, dimensions
-from tillroll.session import run_folder
+from tillroll.session import run_concurrently, run_folder
 from tillroll.sources.csv_files import write_csv
-from tillroll.sources.tables import (Star, line_id, read_invoice_lines, read_star, table_path,
-                                     write_star)
+from tillroll.sources.tables import (Star, line_id, read_invoice_lines, read_star, star_writes,
+                                     table_path)
 
 BOUNDS_SCHEMA = T.StructType([T.StructField("measure", T.StringType()),
                               T.StructField("lower", T.DoubleType()),
@@ -33,6 +33,14 @@ def clean_in_memory(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select(*schemas.CLEAN_COLUMNS)
 
 
+def store_cleaned(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
+    """Clean ``raw``; write the bounds (``bounds``) and lines (``clean_lines``) under ``out``."""
+    cleaned, bounds = cleaning.clean_lines(raw)
+    spark.createDataFrame(bounds.rows(), BOUNDS_SCHEMA).coalesce(1).write.parquet(f"{out}/bounds")
+    cleaned.select(*schemas.CLEAN_COLUMNS).write.parquet(f"{out}/clean_lines")
+    return spark.read.schema(_clean_schema()).parquet(f"{out}/clean_lines")
+
+
 def run_cleaning(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     """Clean ``raw`` and persist the result under ``out``.
 
@@ -40,10 +48,7 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     (``clean_lines``) and as CSV (``clean_csv``); returns the stored lines.
     The CSV is written from the stored table, so the cleaning runs once.
     """
-    cleaned, bounds = cleaning.clean_lines(raw)
-    spark.createDataFrame(bounds.rows(), BOUNDS_SCHEMA).coalesce(1).write.parquet(f"{out}/bounds")
-    cleaned.select(*schemas.CLEAN_COLUMNS).write.parquet(f"{out}/clean_lines")
-    stored = spark.read.schema(_clean_schema()).parquet(f"{out}/clean_lines")
+    stored = store_cleaned(spark, raw, out)
     write_csv(stored, f"{out}/clean_csv")
     return stored
 
@@ -63,13 +68,15 @@ def run_star_load(spark: SparkSession, raw: DataFrame, out: str) -> Star:
     """Clean ``raw``, build the star from the stored lines and write it.
 
     The star reads the stored cleaned table, so the five outputs share one
-    cleaning; ``sales_id`` is each stored line's scan id.  The dimensions are
+    cleaning; ``sales_id`` is each stored line's scan id.  The CSV export and
+    the five tables are written as concurrent jobs.  The dimensions are
     checked for one row per key before the star is returned, read back.
     """
-    run_cleaning(spark, raw, f"{out}/cleaning")
+    stored = store_cleaned(spark, raw, f"{out}/cleaning")
     with_ids = spark.read.schema(_clean_schema()).parquet(f"{out}/cleaning/clean_lines") \
         .select("*", line_id().alias("line_id"))
-    write_star(dimensions.build_star(with_ids, "line_id"), f"{out}/star")
+    run_concurrently(lambda: write_csv(stored, f"{out}/cleaning/clean_csv"),
+                     *star_writes(dimensions.build_star(with_ids, "line_id"), f"{out}/star"))
     star = read_star(spark, f"{out}/star")
     dimensions.assert_one_row_per_key(star)
     return star

@@ -76,9 +76,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     shared_root(spark)
 
 
+def run_concurrently(*actions) -> list:
+    """Run independent Spark actions (callables) at the same time; return their results.
+
+    Each action submits its own job; Spark schedules their tasks side by side,
+    so small jobs (a dimension write, a CSV export) fill cores that one job
+    alone would leave idle.  The first error is raised after all finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        futures = [pool.submit(action) for action in actions]
+        return [f.result() for f in futures]
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
 __all__ = ["build_session", "shared_root", "run_folder", "local_path",
-           "ensure_checkpoint_dir", "is_local"]
+           "ensure_checkpoint_dir", "is_local", "run_concurrently"]

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.schemas import CLEAN_CSV, CSV_EXPORT_HEADER
 
@@ -86,6 +87,36 @@ def parse_export_lines(rows: DataFrame) -> DataFrame:
     return parsed.withColumn("record", typed).withColumn("reason", reason)
 
 
+STORED = T.StructType(
+    [f for f in CLEAN_CSV.fields]
+    + [T.StructField("text", T.StringType()), T.StructField("reason", T.StringType()),
+       T.StructField("status", T.StringType())])
+
+
+def stored_columns() -> list[Column]:
+    """Columns of the stored parse: typed fields, text, reason and status."""
+    return [
+        F.col("file_name"), F.col("line_no"),
+        *[F.col("record")[c].alias(c) for c in CLEAN_CSV.fieldNames()
+          if c not in ("file_name", "line_no")],
+        F.col("line").alias("text"), F.col("reason"),
+        F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("quarantine"))
+         .alias("status"),
+    ]
+
+
+def stored_good_rows(spark, path: str) -> DataFrame:
+    """Good rows of a stored parse (only the ``status=good`` partition is read)."""
+    stored = spark.read.schema(STORED).parquet(path)
+    return stored.where(F.col("status") == "good").select(*CLEAN_CSV.fieldNames())
+
+
+def stored_quarantine(spark, path: str) -> DataFrame:
+    stored = spark.read.schema(STORED).parquet(path)
+    return stored.where(F.col("status") == "quarantine").select(
+        "file_name", "line_no", "text", "reason")
+
+
 def good_rows(parsed: DataFrame) -> DataFrame:
     """Typed rows of the lines that passed every check."""
     cols = [c for c in CLEAN_CSV.fieldNames() if c not in ("file_name", "line_no")]
