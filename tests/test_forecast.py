@@ -44,7 +44,7 @@ def test_two_months_give_a_flat_line(spark):
 
 def test_one_month_is_an_error(spark):
     with pytest.raises(ValueError):
-        fc.require_months(fc.holdout_split(series(spark, [10])))
+        fc.holdout_split(series(spark, [10]), require_months=2)
 
 
 def test_fit_matches_numpy_least_squares(spark, data_dir):

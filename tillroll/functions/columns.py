@@ -66,3 +66,16 @@ def unit_interval(*parts: str | Column) -> Column:
     h = F.xxhash64(*[col(p) if not isinstance(p, (int, float)) else F.lit(p) for p in parts])
     bits = F.pmod(h, F.lit(1 << 52))
     return (bits.cast("double") + 0.5) / float(1 << 52)
+
+
+def row_checksum(df) -> tuple:
+    """Order-free checksum of a DataFrame's rows: count and two hash sums.
+
+    Two DataFrames with the same multiset of rows have the same checksum; it
+    is one aggregation pass with no shuffle of the rows themselves.
+    """
+    h = F.xxhash64(*[F.col(c) for c in df.columns])
+    g = F.xxhash64(F.lit(7), *[F.col(c) for c in df.columns])
+    row = df.agg(F.count(F.lit(1)), F.sum(h.cast("decimal(38,0)")),
+                 F.sum(g.cast("decimal(38,0)"))).first()
+    return tuple(row)

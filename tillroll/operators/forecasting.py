@@ -61,10 +61,17 @@ def _series_lengths(indexed: DataFrame, groups: tuple[str, ...]) -> DataFrame:
 
 
 def holdout_split(indexed: DataFrame, groups: tuple[str, ...] = OVERALL, test_size: float = 0.2,
-                  seed: int = 42) -> DataFrame:
-    """Flag the seeded, shuffled 20 percent of each series' months as test."""
+                  seed: int = 42, require_months: int = 0) -> DataFrame:
+    """Flag the seeded, shuffled 20 percent of each series' months as test.
+
+    With ``require_months``, a series shorter than that raises ``ValueError``
+    (an empty input counts as a series of length 0).
+    """
     lengths = _series_lengths(indexed, groups)
     distinct_n = sorted(r["n"] for r in lengths.select("n").distinct().collect())
+    if require_months and (not distinct_n or distinct_n[0] < require_months):
+        shortest = distinct_n[0] if distinct_n else 0
+        raise ValueError(f"a trend needs at least {require_months} months of sales, got {shortest}")
     spark = indexed.sparkSession
     schema = T.StructType([T.StructField("n", T.LongType(), False),
                            T.StructField("month_index", T.LongType(), False)])
@@ -130,9 +137,3 @@ def history_and_forecast(split: DataFrame, fit: DataFrame, groups: tuple[str, ..
         F.lit("forecast").alias("series"), "month_index", F.col("forecast_sales").alias("sales"))
     return history.unionByName(ahead).orderBy("month_index")
 
-
-def require_months(indexed: DataFrame, minimum: int = 2) -> None:
-    """Raise when the overall series is too short to fit a line."""
-    n = indexed.agg(F.max("month_index")).first()[0] or 0
-    if n < minimum:
-        raise ValueError(f"a trend needs at least {minimum} months of sales, got {n}")

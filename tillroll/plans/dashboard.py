@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import approx, reporting, star as star_ops
 from tillroll.operators.reporting import NO_FILTER, SalesFilter
+from tillroll.plans.exports import export_filtered_csv
+from tillroll.session import run_concurrently, run_folder
 from tillroll.sources.tables import read_star
 
 
@@ -48,9 +50,40 @@ def product_options(spark: SparkSession, folder: str, start_date=None, end_date=
     return reporting.product_options(view, start_date, end_date, country)
 
 
+def run_dashboard(spark: SparkSession, folder: str, filters: SalesFilter, out: str) -> DataFrame:
+    """Every output of the dashboard for one set of filters, written under ``out``.
+
+    ``headline`` (total sales, customers, products), ``country_options`` and
+    ``product_options`` (the cascading filter choices), ``top_products``,
+    ``country_share``, ``monthly_sales`` and the CSV ``export`` of the
+    filtered rows.  The filtered view is cached while the outputs are
+    computed: the export reads it first (filling the cache), then the
+    aggregates run as concurrent jobs over it.  Returns the headline row.
+    """
+    star = read_star(spark, folder)
+    view = reporting.filtered_sales(star, filters).persist()
+    dated = star_ops.sales_star_join(star, filters.start_date, filters.end_date)
+    try:
+        export_filtered_csv(view, f"{out}/export")
+        outputs = {
+            "headline": reporting.headline_figures(view),
+            "top_products": reporting.top_products(view),
+            "country_share": reporting.country_share(view),
+            "monthly_sales": reporting.monthly_sales(view),
+            "country_options": reporting.country_options(dated, filters.start_date, filters.end_date),
+            "product_options": reporting.product_options(dated, filters.start_date, filters.end_date,
+                                                         filters.country),
+        }
+        run_concurrently(*[lambda df=df, name=name: df.coalesce(1).write.parquet(f"{out}/{name}")
+                           for name, df in outputs.items()])
+    finally:
+        view.unpersist()
+    return spark.read.parquet(f"{out}/headline")
+
+
 def sales_dashboard(spark: SparkSession, folder: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
-    """The three headline figures: total sales, customers and products."""
-    return reporting.headline_figures(_view(spark, folder, filters))
+    """Run the whole dashboard; returns the headline figures."""
+    return run_dashboard(spark, folder, filters, run_folder(spark, "sales_dashboard"))
 
 
 def kpi_total_sales(spark: SparkSession, folder: str, filters: SalesFilter = NO_FILTER) -> DataFrame:

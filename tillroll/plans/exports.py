@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll import schemas
+from tillroll.functions.columns import row_checksum
 from tillroll.operators import reporting
 from tillroll.operators.reporting import NO_FILTER, SalesFilter
 from tillroll.operators.star import sales_star_join
@@ -67,13 +68,14 @@ def clean_csv_source(spark: SparkSession, folder: str) -> DataFrame:
 def export_filtered_csv(view: DataFrame, out: str) -> DataFrame:
     """Write the filtered rows with a ``yyyy-MM`` month label as CSV; return them read back.
 
-    The read-back is compared with the rows written (both directions of a
-    multiset difference), so a value that does not round-trip fails the job.
+    The read-back is compared with the rows written by an order-free checksum
+    (one pass over each side, no shuffle), so a value that does not
+    round-trip fails the job.
     """
     rows = reporting.filtered_export_rows(view)
     write_csv(rows, out)
     back = read_csv(view.sparkSession, out, EXPORT_SCHEMA)
-    if back.exceptAll(rows).limit(1).count() or rows.exceptAll(back).limit(1).count():
+    if row_checksum(back) != row_checksum(rows):
         raise ValueError(f"CSV export under {out} does not round-trip")
     return back
 

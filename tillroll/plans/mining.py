@@ -13,6 +13,7 @@ from tillroll.operators import forecasting as fc
 from tillroll.operators import segmentation as seg
 from tillroll.operators.star import customer_countries, sales_time_join
 from tillroll.operators.star import sales_star_join as star_view
+from tillroll.session import run_concurrently, run_folder
 from tillroll.sources.tables import Star, read_star
 
 COUNTRY = ("country_name",)
@@ -56,9 +57,27 @@ def customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return clustered_customers(spark, folder).select("customer_id", "cluster")
 
 
+SEGMENT_COLUMNS = ["customer_id", "total_spend", "purchase_frequency", "recency", "cluster"]
+
+
+def run_segmentation(spark: SparkSession, folder: str, out: str, x_feature: str = "total_spend",
+                     y_feature: str = "recency") -> DataFrame:
+    """Segment the customers and write ``customers``, ``summary`` and ``points``.
+
+    The labelled customers are stored first; the cluster summary and the
+    scatter data are computed from the stored table as concurrent jobs.
+    Returns the stored customers.
+    """
+    clustered_customers(spark, folder).write.parquet(f"{out}/customers")
+    stored = spark.read.parquet(f"{out}/customers")
+    run_concurrently(
+        lambda: seg.cluster_summary(stored).coalesce(1).write.parquet(f"{out}/summary"),
+        lambda: seg.cluster_points(stored, x_feature, y_feature).write.parquet(f"{out}/points"))
+    return stored.select(*SEGMENT_COLUMNS)
+
+
 def segment_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return clustered_customers(spark, folder).select(
-        "customer_id", "total_spend", "purchase_frequency", "recency", "cluster")
+    return run_segmentation(spark, folder, run_folder(spark, "segment_customers"))
 
 
 def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,8 +109,24 @@ def monthly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return _drop_key(fc.monthly_rollup(dated_sales(spark, folder))).orderBy("month")
 
 
+def stored_monthly(spark: SparkSession, folder: str, out: str,
+                   groups: tuple[str, ...] = fc.OVERALL) -> DataFrame:
+    """Aggregate the facts to monthly series once and store them under ``out``.
+
+    Everything after this step (index, split, fit, forecast) reads the stored
+    series, a few rows per month, instead of aggregating the facts again.
+    """
+    if groups == fc.OVERALL:
+        dated = dated_sales(spark, folder)
+    else:
+        dated = star_view(read_star(spark, folder)).where(F.col("country_name").isNotNull())
+    fc.monthly_rollup(dated, groups).coalesce(1).write.parquet(f"{out}/monthly")
+    return spark.read.parquet(f"{out}/monthly")
+
+
 def _indexed(spark: SparkSession, folder: str) -> DataFrame:
-    return fc.month_index(fc.monthly_rollup(dated_sales(spark, folder)))
+    monthly = stored_monthly(spark, folder, run_folder(spark, "monthly_series"))
+    return fc.month_index(monthly)
 
 
 def month_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,8 +134,7 @@ def month_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, folder: str) -> DataFrame:
-    split = fc.holdout_split(_indexed(spark, folder))
-    fc.require_months(split)
+    split = fc.holdout_split(_indexed(spark, folder), require_months=2)
     return split
 
 
@@ -127,15 +161,35 @@ def history_and_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return fc.history_and_forecast(split, fc.trend_fit(split))
 
 
+def run_forecast(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Fit the trend and write ``forecast``, ``holdout_mse``, ``holdout_predictions``
+    and ``history_and_forecast`` under ``out``; returns the stored forecast.
+
+    The facts are aggregated once into the stored monthly series; the split,
+    fit and outputs are small jobs over it, written concurrently.
+    """
+    split = fc.holdout_split(fc.month_index(stored_monthly(spark, folder, out)),
+                             require_months=2)
+    fit = fc.trend_fit(split)
+    pred = fc.predictions(split, fit)
+    outputs = {
+        "forecast": _drop_key(fc.forecast(split, fit)),
+        "holdout_mse": _drop_key(fc.holdout_mse(pred)),
+        "holdout_predictions": _drop_key(pred),
+        "history_and_forecast": fc.history_and_forecast(split, fit),
+    }
+    run_concurrently(*[lambda df=df, name=name: df.coalesce(1).write.parquet(f"{out}/{name}")
+                       for name, df in outputs.items()])
+    return spark.read.parquet(f"{out}/forecast").orderBy("month_index")
+
+
 def forecast_sales(spark: SparkSession, folder: str) -> DataFrame:
-    split = _split(spark, folder)
-    return _drop_key(fc.forecast(split, fc.trend_fit(split))).orderBy("month_index")
+    return run_forecast(spark, folder, run_folder(spark, "forecast_sales"))
 
 
 def forecast_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """One forecast per country of the sales view (all four dimensions join)."""
-    view = star_view(read_star(spark, folder)).where(F.col("country_name").isNotNull())
-    indexed = fc.month_index(fc.monthly_rollup(view, COUNTRY), COUNTRY)
-    split = fc.holdout_split(indexed, COUNTRY)
+    monthly = stored_monthly(spark, folder, run_folder(spark, "forecast_by_country"), COUNTRY)
+    split = fc.holdout_split(fc.month_index(monthly, COUNTRY), COUNTRY)
     return (fc.forecast(split, fc.trend_fit(split, COUNTRY), COUNTRY)
               .orderBy("country_name", "month_index"))
