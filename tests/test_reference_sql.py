@@ -4,13 +4,13 @@ import os
 
 import pytest
 
-from tillroll.plans import dashboard, loading, mining, raw
+from tillroll.plans import dashboard, insights, loading, mining, raw
 from tillroll.plans.reference import reference_names, reference_sql
 
 from .compare import duck, duck_rows, normalise, same_multiset, spark_rows
 
 JOBS = {}
-for module in (loading, dashboard, mining, raw):
+for module in (loading, dashboard, mining, raw, insights):
     for name in reference_names():
         fn = getattr(module, name, None)
         if fn is not None and fn.__module__ == module.__name__:
