@@ -23,7 +23,7 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a folder of UTF-8 CSV parts with a header and no index column.
 
     Nulls are written as empty fields and empty strings as ``""``.

@@ -72,13 +72,13 @@ def read_star(spark: SparkSession, folder: str) -> Star:
                    for name, schema in schemas.STAR_SCHEMAS.items()})
 
 
-def star_writes(star: Star, folder: str, mode: str = "overwrite") -> list:
+def star_writes(star: Star, folder: str, mode: str = "errorifexists") -> list:
     """One write action per star table, to ``<folder>/<table>.parquet``."""
     return [lambda df=df, name=name: df.write.mode(mode).parquet(table_path(folder, name))
             for name, df in star.tables().items()]
 
 
-def write_star(star: Star, folder: str, mode: str = "overwrite") -> None:
+def write_star(star: Star, folder: str, mode: str = "errorifexists") -> None:
     """Write the five star tables, as concurrent jobs."""
     from tillroll.session import run_concurrently
     run_concurrently(*star_writes(star, folder, mode))

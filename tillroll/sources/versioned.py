@@ -27,18 +27,27 @@ def _new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+def new_version(target: str) -> tuple[str, str]:
+    """A fresh ``(version, path)`` under ``target``; nothing is written yet."""
+    version = _new_version()
+    return version, f"{target.rstrip('/')}/v={version}"
+
+
+def commit(spark: SparkSession, target: str, version: str, path: str) -> None:
+    """Record a completely written version; readers switch to it from now on."""
+    record = spark.createDataFrame(
+        [(version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _LOG_SCHEMA)
+    record.coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}/_versions")
+
+
 def publish(df: DataFrame, target: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of ``target``; returns the version's path."""
-    version = _new_version()
-    path = f"{target.rstrip('/')}/v={version}"
+    version, path = new_version(target)
     writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    spark = df.sparkSession
-    record = spark.createDataFrame(
-        [(version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _LOG_SCHEMA)
-    record.coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}/_versions")
+    commit(df.sparkSession, target, version, path)
     return path
 
 

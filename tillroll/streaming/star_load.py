@@ -1,17 +1,17 @@
 """Keeping the star schema current as store workbooks arrive.
 
 Each micro-batch holds the lines of one or more newly landed files.  For each
-file the batch writes, keyed by ``source_file`` with dynamic partition
-overwrite:
+file the batch writes, under ``source_file=<name>/attempt=<id>`` folders:
 
 * ``staged``: the file's lines after the row rules (customer present,
   description filled, quantity above zero, day date) with their line total
   and a stable line id; and
 * ``histograms``: the file's value counts of quantity and unit price.
 
-Replaying a batch, or landing the same file again, rewrites that file's
-partitions, so every file contributes exactly once; a re-sent file under a
-new name is a new file and counts.  The streaming checkpoint records which
+Replaying a batch, or landing the same file again, writes a new attempt for
+that file, and readers keep one attempt per file (see
+:mod:`tillroll.streaming.attempts`), so every file contributes exactly once;
+a re-sent file under a new name is a new file and counts.  The streaming checkpoint records which
 files were processed, so a stopped job resumes where it left off.
 
 The percentile trim needs bounds over all lines, and any new file can move
@@ -31,13 +31,16 @@ from pyspark.sql import types as T
 
 from tillroll import schemas
 from tillroll.operators import cleaning, dimensions
+from tillroll.sources import versioned
 from tillroll.sources.tables import Star, read_star, write_star
+from tillroll.streaming.attempts import ATTEMPT, new_attempt, one_attempt_per_key
 from tillroll.streaming.lines import run_until_caught_up
 
 HISTOGRAM = T.StructType([T.StructField("measure", T.StringType()),
                           T.StructField("value", T.DoubleType()),
                           T.StructField("n", T.LongType()),
-                          T.StructField("source_file", T.StringType())])
+                          T.StructField("source_file", T.StringType()),
+                          T.StructField(ATTEMPT, T.StringType())])
 
 
 def _staged_schema() -> T.StructType:
@@ -45,21 +48,23 @@ def _staged_schema() -> T.StructType:
               for f in schemas.RAW_LINES.fields if f.name != "source_file"]
     return T.StructType(fields + [T.StructField("TotalPrice", T.DecimalType(18, 3)),
                                   T.StructField("line_id", T.StringType()),
-                                  T.StructField("source_file", T.StringType())])
+                                  T.StructField("source_file", T.StringType()),
+                                  T.StructField(ATTEMPT, T.StringType())])
 
 
 def _write_batch(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        ruled = cleaning.line_total(cleaning.row_rules(batch))
-        (ruled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("source_file").parquet(f"{root}/staged"))
+        attempt = new_attempt()
+        ruled = (cleaning.line_total(cleaning.row_rules(batch))
+                 .withColumn(ATTEMPT, F.lit(attempt)))
+        ruled.write.mode("append").partitionBy("source_file", ATTEMPT).parquet(f"{root}/staged")
         pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
                           for m in cleaning.TRIM_MEASURES])
-        hist = (ruled.select("source_file", F.inline(pairs))
+        hist = (ruled.select("source_file", ATTEMPT, F.inline(pairs))
                      .where(F.col("value").isNotNull() & ~F.isnan("value"))
-                     .groupBy("source_file", "measure", "value").agg(F.count(F.lit(1)).alias("n")))
-        (hist.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("source_file").parquet(f"{root}/histograms"))
+                     .groupBy("source_file", ATTEMPT, "measure", "value")
+                     .agg(F.count(F.lit(1)).alias("n")))
+        hist.write.mode("append").partitionBy("source_file", ATTEMPT).parquet(f"{root}/histograms")
     return write
 
 
@@ -75,9 +80,14 @@ def ingest(lines: DataFrame, root: str) -> None:
     run_until_caught_up(query)
 
 
+def _read_staged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Staged rows of every file, one attempt per file."""
+    return one_attempt_per_key(spark.read.schema(schema).parquet(path), "source_file")
+
+
 def current_bounds(spark: SparkSession, root: str) -> cleaning.Bounds:
     """Exact percentile bounds over every staged file, from the merged histograms."""
-    hist = spark.read.schema(HISTOGRAM).parquet(f"{root}/histograms")
+    hist = _read_staged(spark, f"{root}/histograms", HISTOGRAM)
     merged = hist.groupBy("measure", "value").agg(F.sum("n").alias("n"))
     pct = merged.groupBy("measure").agg(
         F.percentile("value", F.array(F.lit(0.01), F.lit(0.99)), F.col("n")).alias("p"))
@@ -87,14 +97,26 @@ def current_bounds(spark: SparkSession, root: str) -> cleaning.Bounds:
 
 def current_star(spark: SparkSession, root: str) -> Star:
     """The star over everything staged so far, as lazy DataFrames."""
-    staged = spark.read.schema(_staged_schema()).parquet(f"{root}/staged")
+    staged = _read_staged(spark, f"{root}/staged", _staged_schema())
     cleaned = cleaning.trim_outliers(staged, current_bounds(spark, root))
     return dimensions.build_star(cleaned, "line_id")
 
 
 def publish(spark: SparkSession, root: str, target: str) -> Star:
-    """Write the current star to ``target`` and return it read back."""
-    write_star(current_star(spark, root), target)
-    star = read_star(spark, target)
+    """Write the current star as a new version of ``target``; return it read back.
+
+    The five tables are written under a fresh version folder and checked for
+    one row per dimension key before the version is recorded, so readers of
+    :func:`current_published` never see a half-written or invalid star.
+    """
+    version, path = versioned.new_version(target)
+    write_star(current_star(spark, root), path)
+    star = read_star(spark, path)
     dimensions.assert_one_row_per_key(star)
+    versioned.commit(spark, target, version, path)
     return star
+
+
+def current_published(spark: SparkSession, target: str) -> Star:
+    """The newest published star under ``target``."""
+    return read_star(spark, versioned.current_path(spark, target))

@@ -3,9 +3,10 @@
 A streaming aggregation keeps one state row per key in Spark's state store
 (checkpointed with the query).  In ``update`` mode each micro-batch emits
 only the keys it changed, with their new totals; the sink writes those rows
-to ``<out>/changes/batch_id=<n>``, overwriting that folder if the batch is
-replayed after a failure.  The current table is the newest row of each key,
-so the result is exactly-once and independent of how files were batched.
+to ``<out>/changes/batch_id=<n>/attempt=<id>`` (a replayed batch writes a new
+attempt, see :mod:`tillroll.streaming.attempts`).  The current table is the
+newest row of each key, so the result is exactly-once and independent of how
+files were batched.
 
 There is no watermark: a line may arrive weeks late and must still update
 its day, so state is kept for every key (days, months, customers or product
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.columns import NO_DESCRIPTION, month_label
+from tillroll.streaming.attempts import ATTEMPT, new_attempt, one_attempt_per_key
 from tillroll.streaming.lines import counts, line_revenue, run_until_caught_up
 
 BATCH = "batch_id"
@@ -26,7 +28,9 @@ BATCH = "batch_id"
 
 def _write_changes(out: str):
     def write(changes: DataFrame, batch_id: int) -> None:
-        (changes.write.mode("overwrite").parquet(f"{out}/changes/{BATCH}={batch_id}"))
+        (changes.withColumn(BATCH, F.lit(batch_id).cast("long"))
+                .withColumn(ATTEMPT, F.lit(new_attempt()))
+                .write.mode("append").partitionBy(BATCH, ATTEMPT).parquet(f"{out}/changes"))
     return write
 
 
@@ -44,8 +48,9 @@ def maintain(lines: DataFrame, keys: list[Column], aggregates: list[Column], out
 
 def current(spark: SparkSession, out: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """The current table: the row of each key from the newest batch that changed it."""
-    full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
-    changes = spark.read.schema(full).parquet(f"{out}/changes")
+    full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType()),
+                                         T.StructField(ATTEMPT, T.StringType())])
+    changes = one_attempt_per_key(spark.read.schema(full).parquet(f"{out}/changes"), BATCH)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
