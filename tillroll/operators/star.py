@@ -57,6 +57,16 @@ def sales_star_join(star: Star, start_date=None, end_date=None) -> DataFrame:
                 .select(*SALES_VIEW_COLUMNS))
 
 
+def cached_sales_view(star: Star, start_date=None, end_date=None) -> DataFrame:
+    """The sales view, persisted for repeated dashboard queries; ``unpersist`` when done.
+
+    Opt-in: filters applied after caching no longer reach the source scans,
+    so cache only a view that many queries share (for example one date range
+    explored with several country and product choices).
+    """
+    return sales_star_join(star, start_date, end_date).persist()
+
+
 def sales_time_join(star: Star) -> DataFrame:
     """Each fact with its invoice date; other dimensions are not consulted."""
     return (star.sales_fact.join(star.time_dim, "time_key")
