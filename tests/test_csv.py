@@ -7,7 +7,6 @@ import re
 from decimal import Decimal, InvalidOperation
 
 import duckdb
-import pytest
 from pyspark.sql import types as T
 
 from tillroll import schemas

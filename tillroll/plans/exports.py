@@ -17,7 +17,7 @@ from tillroll.operators.star import sales_star_join
 from tillroll.session import run_folder, shared_root
 from tillroll.sources import csv_lines, versioned
 from tillroll.sources.csv_files import read_csv, write_csv
-from tillroll.sources.tables import read_star, read_table
+from tillroll.sources.tables import read_star, read_table, spread
 
 EXPORT_SCHEMA = T.StructType([
     T.StructField("sales_id", T.StringType()),
@@ -59,7 +59,7 @@ def run_csv_source(rows: DataFrame, out: str) -> DataFrame:
 
 
 def clean_csv_source(spark: SparkSession, folder: str) -> DataFrame:
-    rows = read_table(spark, folder, "csv_rows", schemas.CSV_ROWS)
+    rows = spread(read_table(spark, folder, "csv_rows", schemas.CSV_ROWS))
     return run_csv_source(rows, run_folder(spark, "clean_csv_source"))
 
 

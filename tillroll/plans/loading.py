@@ -15,8 +15,8 @@ from tillroll import schemas
 from tillroll.operators import cleaning, dimensions
 from tillroll.session import run_concurrently, run_folder
 from tillroll.sources.csv_files import write_csv
-from tillroll.sources.tables import (Star, line_id, read_invoice_lines, read_star, star_writes,
-                                     table_path)
+from tillroll.sources.tables import (Star, line_id, read_invoice_lines, read_star, spread,
+                                     star_writes, table_path)
 
 BOUNDS_SCHEMA = T.StructType([T.StructField("measure", T.StringType()),
                               T.StructField("lower", T.DoubleType()),
@@ -27,6 +27,11 @@ def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_invoice_lines(spark, table_path(folder, "invoice_lines"))
 
 
+def raw_lines_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines for the cleaning jobs, spread over the cluster if the input is narrow."""
+    return spread(raw_lines(spark, folder))
+
+
 def clean_in_memory(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned lines as a lazy plan (the bounds are measured eagerly)."""
     cleaned, _ = cleaning.clean_lines(raw_lines(spark, folder))
@@ -46,11 +51,15 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
 
     Writes the four bounds (``bounds``), the cleaned lines as Parquet
     (``clean_lines``) and as CSV (``clean_csv``); returns the stored lines.
-    The CSV is written from the stored table, so the cleaning runs once.
+    Once the bounds are known the cleaning is a map-only pass, so the two
+    writes run as concurrent jobs over the same plan.
     """
-    stored = store_cleaned(spark, raw, out)
-    write_csv(stored, f"{out}/clean_csv")
-    return stored
+    cleaned, bounds = cleaning.clean_lines(raw)
+    spark.createDataFrame(bounds.rows(), BOUNDS_SCHEMA).coalesce(1).write.parquet(f"{out}/bounds")
+    lines = cleaned.select(*schemas.CLEAN_COLUMNS)
+    run_concurrently(lambda: lines.write.parquet(f"{out}/clean_lines"),
+                     lambda: write_csv(lines, f"{out}/clean_csv"))
+    return spark.read.schema(_clean_schema()).parquet(f"{out}/clean_lines")
 
 
 def _clean_schema() -> T.StructType:
@@ -61,7 +70,8 @@ def _clean_schema() -> T.StructType:
 
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the raw lines, persisting bounds, table and CSV; return the lines."""
-    return run_cleaning(spark, raw_lines(spark, folder), run_folder(spark, "clean_transactions"))
+    return run_cleaning(spark, raw_lines_spread(spark, folder),
+                        run_folder(spark, "clean_transactions"))
 
 
 def run_star_load(spark: SparkSession, raw: DataFrame, out: str) -> Star:
@@ -84,11 +94,12 @@ def run_star_load(spark: SparkSession, raw: DataFrame, out: str) -> Star:
 
 def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Load the raw lines into a star; returns the written sales fact."""
-    return run_star_load(spark, raw_lines(spark, folder), run_folder(spark, "load_star_schema")).sales_fact
+    return run_star_load(spark, raw_lines_spread(spark, folder),
+                         run_folder(spark, "load_star_schema")).sales_fact
 
 
 def built_star(spark: SparkSession, folder: str) -> Star:
-    return run_star_load(spark, raw_lines(spark, folder), run_folder(spark, "star"))
+    return run_star_load(spark, raw_lines_spread(spark, folder), run_folder(spark, "star"))
 
 
 # Single cleaning steps over the raw lines.

@@ -40,6 +40,21 @@ def line_id() -> Column:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow input over the cluster before heavy per-row work.
+
+    A scan yields one task per file split; a small input (a single file or
+    row group) can leave most cores idle through the writes that follow.
+    When the scan has fewer partitions than the default parallelism, the rows
+    are dealt round-robin over that many partitions; a large input with
+    enough splits is left as it is, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_invoice_lines(spark: SparkSession, path: str, with_line_id: bool = False) -> DataFrame:
     """Raw invoice lines from a Parquet file or folder.
 
