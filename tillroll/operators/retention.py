@@ -66,3 +66,35 @@ def invoice_cancellations(raw: DataFrame) -> DataFrame:
                    .select("month", "country", "cancelled_invoices", "invoices", "cancellation_rate",
                            "cancelled_lines", "units_returned", "value_returned")
                    .orderBy("month", "country"))
+
+
+LINE_FIELDS = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice",
+               "CustomerID", "Country"]
+
+
+def resent_lines(raw: DataFrame, resend_prefix: str = "store_resend_") -> DataFrame:
+    """Lines of re-sent workbooks that repeat a line received earlier elsewhere.
+
+    A line of a file whose name starts with ``resend_prefix`` is matched, on
+    every line field (nulls equal to nulls), with the lines of other files
+    received before it; the earliest such receipt is reported with its file
+    and the delay in whole minutes.  Re-sent lines with no earlier match are
+    not reported.  The match is an equi-join on the invoice number and code,
+    fine-grained keys, with the remaining fields compared null-safely.
+    """
+    resend = F.col("source_file").startswith(resend_prefix)
+    again = raw.where(resend).select(*LINE_FIELDS, "source_file", "received_at")
+    first = raw.where(~resend).select(
+        *[F.col(c).alias(f"o_{c}") for c in LINE_FIELDS],
+        F.col("source_file").alias("original_file"), F.col("received_at").alias("original_at"))
+    same = [again[c].eqNullSafe(first[f"o_{c}"]) for c in LINE_FIELDS]
+    earlier = first["original_at"] < again["received_at"]
+    matched = again.join(first, [*same, earlier], "inner")
+    best = matched.groupBy(*LINE_FIELDS, "source_file", "received_at").agg(
+        F.min_by(F.struct("original_file", "original_at"), F.col("original_at")).alias("o"))
+    delay = F.timestamp_diff("MINUTE", F.col("o.original_at"), F.col("received_at"))
+    return best.select(
+        "InvoiceNo", "StockCode", "InvoiceDate", F.col("source_file"), "received_at",
+        F.col("o.original_file").alias("original_file"),
+        F.col("o.original_at").alias("original_received_at"),
+        delay.cast("long").alias("delay_minutes"))

@@ -16,3 +16,7 @@ def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 def invoice_cancellations(spark: SparkSession, folder: str) -> DataFrame:
     return retention.invoice_cancellations(raw_lines(spark, folder))
+
+
+def resent_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.resent_lines(raw_lines(spark, folder))
