@@ -15,8 +15,10 @@ def build_session(master: str | None = None, app_name: str = "tillroll",
     """Return a SparkSession with the settings the jobs expect.
 
     Adaptive execution (partition coalescing, skew-join splitting) stays on,
-    the session time zone is UTC so dates never shift, and the UI is off.
-    On a cluster ``master`` is left to ``spark-submit``.
+    the session time zone is UTC so dates never shift, streaming state lives
+    in RocksDB (off-heap, so per-customer running totals do not fill the
+    executor heap), and the UI is off.  On a cluster ``master`` is left to
+    ``spark-submit``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,6 +28,8 @@ def build_session(master: str | None = None, app_name: str = "tillroll",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
