@@ -161,12 +161,15 @@ def trim_outliers(lines: DataFrame, bounds: Bounds) -> DataFrame:
     return lines.where(cond)
 
 
-def clean_lines(raw: DataFrame, lower: float = 0.01, upper: float = 0.99) -> tuple[DataFrame, Bounds]:
+def clean_lines(raw: DataFrame, lower: float = 0.01, upper: float = 0.99,
+                work: DataFrame | None = None) -> tuple[DataFrame, Bounds]:
     """Clean raw lines; returns the lazy cleaned lines and the bounds used.
 
-    Measuring the bounds is one aggregation job over two pruned columns; the
-    cleaned lines are then a single map-only pass: filter, trim and derive.
+    Measuring the bounds is one aggregation job over two pruned columns of
+    ``raw``; the cleaned lines are then a single map-only pass: filter, trim
+    and derive.  ``work`` may give the same rows laid out for the heavy pass
+    (for example spread over more partitions); by default it is ``raw``.
     """
-    ruled = row_rules(raw)
-    bounds = collect_bounds(outlier_bounds(ruled, TRIM_MEASURES, lower, upper))
+    bounds = collect_bounds(outlier_bounds(row_rules(raw), TRIM_MEASURES, lower, upper))
+    ruled = row_rules(raw if work is None else work)
     return line_total(trim_outliers(ruled, bounds)), bounds

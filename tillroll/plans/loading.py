@@ -27,11 +27,6 @@ def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_invoice_lines(spark, table_path(folder, "invoice_lines"))
 
 
-def raw_lines_spread(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw lines for the cleaning jobs, spread over the cluster if the input is narrow."""
-    return spread(raw_lines(spark, folder))
-
-
 def clean_in_memory(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned lines as a lazy plan (the bounds are measured eagerly)."""
     cleaned, _ = cleaning.clean_lines(raw_lines(spark, folder))
@@ -40,7 +35,7 @@ def clean_in_memory(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_cleaned(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     """Clean ``raw``; write the bounds (``bounds``) and lines (``clean_lines``) under ``out``."""
-    cleaned, bounds = cleaning.clean_lines(raw)
+    cleaned, bounds = cleaning.clean_lines(raw, work=spread(raw))
     spark.createDataFrame(bounds.rows(), BOUNDS_SCHEMA).coalesce(1).write.parquet(f"{out}/bounds")
     cleaned.select(*schemas.CLEAN_COLUMNS).write.parquet(f"{out}/clean_lines")
     return spark.read.schema(_clean_schema()).parquet(f"{out}/clean_lines")
@@ -52,9 +47,11 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     Writes the four bounds (``bounds``), the cleaned lines as Parquet
     (``clean_lines``) and as CSV (``clean_csv``); returns the stored lines.
     Once the bounds are known the cleaning is a map-only pass, so the two
-    writes run as concurrent jobs over the same plan.
+    writes run as concurrent jobs over the same plan.  The bounds are measured
+    on ``raw`` as read (two columns); the writes run over ``raw`` spread across
+    the cluster when its scan is narrow.
     """
-    cleaned, bounds = cleaning.clean_lines(raw)
+    cleaned, bounds = cleaning.clean_lines(raw, work=spread(raw))
     spark.createDataFrame(bounds.rows(), BOUNDS_SCHEMA).coalesce(1).write.parquet(f"{out}/bounds")
     lines = cleaned.select(*schemas.CLEAN_COLUMNS)
     run_concurrently(lambda: lines.write.parquet(f"{out}/clean_lines"),
@@ -70,8 +67,7 @@ def _clean_schema() -> T.StructType:
 
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the raw lines, persisting bounds, table and CSV; return the lines."""
-    return run_cleaning(spark, raw_lines_spread(spark, folder),
-                        run_folder(spark, "clean_transactions"))
+    return run_cleaning(spark, raw_lines(spark, folder), run_folder(spark, "clean_transactions"))
 
 
 def run_star_load(spark: SparkSession, raw: DataFrame, out: str) -> Star:
@@ -94,12 +90,12 @@ def run_star_load(spark: SparkSession, raw: DataFrame, out: str) -> Star:
 
 def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Load the raw lines into a star; returns the written sales fact."""
-    return run_star_load(spark, raw_lines_spread(spark, folder),
+    return run_star_load(spark, raw_lines(spark, folder),
                          run_folder(spark, "load_star_schema")).sales_fact
 
 
 def built_star(spark: SparkSession, folder: str) -> Star:
-    return run_star_load(spark, raw_lines_spread(spark, folder), run_folder(spark, "star"))
+    return run_star_load(spark, raw_lines(spark, folder), run_folder(spark, "star"))
 
 
 # Single cleaning steps over the raw lines.
