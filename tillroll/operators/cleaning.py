@@ -1,9 +1,10 @@
 """Cleaning of raw invoice lines into priced sale lines.
 
-The order of the steps matters and follows the original cleaning script:
-row rules first (guests, non-positive quantities, missing descriptions, day
-dates), then exact percentile bounds measured on the rows that remain, then a
-trim on both bounds together, then the line total.
+The order of the steps matters: row rules first (guests, non-positive
+quantities, missing descriptions, day dates), then exact percentile bounds
+measured on the rows that remain, then a trim on both bounds together, then
+the line total.  Trimming one measure before measuring the other would give
+different bounds.
 
 Exact percentiles are computed from a value histogram: the lines are first
 reduced to ``(measure, value, count)`` by a distributed, map-side-combined
