@@ -106,3 +106,19 @@ def test_replayed_batch_counts_once(spark, folder):
     dims = dimensions.build_star(expected_clean.withColumn("line_id", F.lit("x")), "line_id")
     assert sorted(star.customer_dim.collect()) == sorted(dims.customer_dim.collect())
     assert sorted(star.product_dim.collect()) == sorted(dims.product_dim.collect())
+
+
+def test_compaction_keeps_the_table(spark, folder):
+    files = made_up_lines()
+    land(spark, f"{folder}/landing", files[:3])
+    totals.daily_sales(invoice_line_stream(spark, f"{folder}/landing", 1), f"{folder}/out", f"{folder}/ck")
+    before = {tuple(r) for r in totals.current(spark, f"{folder}/out", totals.DAILY,
+                                               ["invoice_date"]).collect()}
+    totals.compact(spark, f"{folder}/out", totals.DAILY, ["invoice_date"])
+    after = {tuple(r) for r in totals.current(spark, f"{folder}/out", totals.DAILY,
+                                              ["invoice_date"]).collect()}
+    assert before == after == batch_daily(spark, files[:3])
+    land(spark, f"{folder}/landing", files[3:])
+    final = totals.daily_sales(invoice_line_stream(spark, f"{folder}/landing", 1),
+                               f"{folder}/out", f"{folder}/ck")
+    assert {tuple(r) for r in final.collect()} == batch_daily(spark, files)

@@ -19,7 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pyspark.errors import AnalysisException
+
 from tillroll.functions.columns import NO_DESCRIPTION, month_label
+from tillroll.sources import versioned
 from tillroll.streaming.attempts import ATTEMPT, new_attempt, one_attempt_per_key
 from tillroll.streaming.lines import counts, line_revenue, run_until_caught_up
 
@@ -46,17 +49,57 @@ def maintain(lines: DataFrame, keys: list[Column], aggregates: list[Column], out
     run_until_caught_up(query)
 
 
+def _snapshot(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame | None:
+    """The newest compacted snapshot (rows tagged with the last batch it covers)."""
+    try:
+        path = versioned.current_path(spark, f"{out}/snapshots")
+    except (FileNotFoundError, AnalysisException):
+        return None
+    return spark.read.schema(T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])) \
+        .parquet(path)
+
+
 def current(spark: SparkSession, out: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The current table: the row of each key from the newest batch that changed it."""
+    """The current table: the row of each key from the newest batch that changed it.
+
+    Reads the newest snapshot (see :func:`compact`) and only the batches after
+    it; older change partitions are pruned by their ``batch_id``.
+    """
     full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType()),
                                          T.StructField(ATTEMPT, T.StringType())])
-    changes = one_attempt_per_key(spark.read.schema(full).parquet(f"{out}/changes"), BATCH)
+    changes = spark.read.schema(full).parquet(f"{out}/changes")
+    snapshot = _snapshot(spark, out, schema)
+    if snapshot is not None:
+        through = snapshot.agg(F.max(BATCH)).first()[0]
+        if through is not None:
+            changes = changes.where(F.col(BATCH) > F.lit(through))
+    changes = one_attempt_per_key(changes, BATCH)
+    if snapshot is not None:
+        changes = changes.unionByName(snapshot)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
     return latest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
 
 
+def compact(spark: SparkSession, out: str, schema: T.StructType, keys: list[str]) -> str:
+    """Publish the current table as a snapshot so later reads skip older batches.
+
+    Safe to run while the stream runs: the snapshot covers the batches up to
+    the newest one it read, and readers add only batches after that.  Nothing
+    is deleted; old change folders can be removed by retention policy.
+    """
+    full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
+    newest = spark.read.schema(full).parquet(f"{out}/changes").agg(F.max(BATCH)).first()[0]
+    if newest is None:
+        raise ValueError(f"no changes under {out} to compact")
+    # Rows of batches newer than ``newest`` that land meanwhile may enter the
+    # snapshot; readers still take those batches' own rows, which are newer.
+    state = current(spark, out, schema, keys)
+    return versioned.publish(state.withColumn(BATCH, F.lit(newest).cast("long")),
+                             f"{out}/snapshots")
+
+
 DAILY = T.StructType([T.StructField("invoice_date", T.DateType()),
                       T.StructField("revenue", T.DecimalType(28, 3)),
                       T.StructField("lines", T.LongType())])
