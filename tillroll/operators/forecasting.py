@@ -77,7 +77,7 @@ def holdout_split(indexed: DataFrame, groups: tuple[str, ...] = OVERALL, test_si
                            T.StructField("month_index", T.LongType(), False)])
     tests = spark.createDataFrame(
         [(n, p) for n in distinct_n for p in holdout_positions(n, test_size, seed)], schema)
-    flagged = indexed.join(lengths, list(groups), "inner")
+    flagged = indexed.join(F.broadcast(lengths), list(groups), "inner")
     return (flagged.join(F.broadcast(tests.withColumn("is_test", F.lit(True))),
                          ["n", "month_index"], "left")
                    .select(*groups, "month", "sales", "month_index",
@@ -102,15 +102,16 @@ def trend_fit(split: DataFrame, groups: tuple[str, ...] = OVERALL) -> DataFrame:
         F.when(single, F.lit(0.0)).otherwise(F.col("_slope")).alias("slope"),
         F.when(single, F.col("_mean")).otherwise(F.col("_intercept")).alias("intercept"),
         "train_months")
-    return fitted.join(lengths.where(F.col("_months") >= 2), list(groups), "left_semi")
+    long_enough = lengths.where(F.col("_months") >= 2)
+    return fitted.join(F.broadcast(long_enough), list(groups), "left_semi")
 
 
 def predictions(split: DataFrame, fit: DataFrame, groups: tuple[str, ...] = OVERALL) -> DataFrame:
     """Actual and predicted sales of each test month."""
     test = split.where(F.col("is_test"))
-    return test.join(fit, list(groups)).select(*groups, "month_index", F.col("sales").alias("actual"),
-                         (F.col("intercept") + F.col("slope") * F.col("month_index"))
-                         .alias("predicted"))
+    return test.join(F.broadcast(fit), list(groups)).select(
+        *groups, "month_index", F.col("sales").alias("actual"),
+        (F.col("intercept") + F.col("slope") * F.col("month_index")).alias("predicted"))
 
 
 def holdout_mse(pred: DataFrame, groups: tuple[str, ...] = OVERALL) -> DataFrame:
@@ -123,7 +124,7 @@ def forecast(split: DataFrame, fit: DataFrame, groups: tuple[str, ...] = OVERALL
              horizon: int = HORIZON) -> DataFrame:
     """Month indices n+1..n+horizon of each series with the fitted line's value."""
     lengths = _series_lengths(split, groups)
-    ahead = lengths.join(fit, list(groups)).select(*groups, "slope", "intercept", F.explode(
+    ahead = lengths.join(F.broadcast(fit), list(groups)).select(*groups, "slope", "intercept", F.explode(
         F.sequence(F.col("n") + 1, F.col("n") + horizon)).alias("month_index"))
     return ahead.select(*groups, F.col("month_index").cast("long"),
                         (F.col("intercept") + F.col("slope") * F.col("month_index"))
