@@ -122,3 +122,22 @@ def test_compaction_keeps_the_table(spark, folder):
     final = totals.daily_sales(invoice_line_stream(spark, f"{folder}/landing", 1),
                                f"{folder}/out", f"{folder}/ck")
     assert {tuple(r) for r in final.collect()} == batch_daily(spark, files)
+
+
+def test_staging_compaction_keeps_the_star(spark, folder):
+    files = made_up_lines()
+    land(spark, f"{folder}/landing", files[:3])
+    star_load.ingest(invoice_line_stream(spark, f"{folder}/landing", 1, with_line_id=True),
+                     f"{folder}/state")
+    star_load.compact(spark, f"{folder}/state")
+    land(spark, f"{folder}/landing", files[3:])
+    star_load.ingest(invoice_line_stream(spark, f"{folder}/landing", 1, with_line_id=True),
+                     f"{folder}/state")
+    star = star_load.current_star(spark, f"{folder}/state")
+    rows = [r for _, rs in files for r in rs]
+    expected, _ = cleaning.clean_lines(spark.createDataFrame(rows, schemas.RAW_LINES))
+    assert star.sales_fact.count() == expected.count()
+    got = sorted(tuple(r) for r in star.sales_fact.drop("sales_id").collect())
+    want = sorted(tuple(r) for r in dimensions.build_sales_fact(
+        expected.withColumn("line_id", F.lit("x"))).drop("sales_id").collect())
+    assert got == want

@@ -26,7 +26,7 @@ def new_attempt() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def one_attempt_per_key(rows: DataFrame, key: str) -> DataFrame:
+def one_attempt_per_key(rows: DataFrame, key: str, keep_attempt: bool = False) -> DataFrame:
     """Rows of the newest attempt of each key (``rows`` carries both columns).
 
     The attempts are few (one per batch or file and retry), so the choice is
@@ -34,4 +34,5 @@ def one_attempt_per_key(rows: DataFrame, key: str) -> DataFrame:
     """
     chosen = (rows.select(key, ATTEMPT).distinct()
                   .groupBy(key).agg(F.max(ATTEMPT).alias(ATTEMPT)))
-    return rows.join(chosen, [key, ATTEMPT], "left_semi").drop(ATTEMPT)
+    kept = rows.join(chosen, [key, ATTEMPT], "left_semi")
+    return kept if keep_attempt else kept.drop(ATTEMPT)

@@ -25,6 +25,7 @@ batching or restarts.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,9 +81,35 @@ def ingest(lines: DataFrame, root: str) -> None:
     run_until_caught_up(query)
 
 
-def _read_staged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Staged rows of every file, one attempt per file."""
-    return one_attempt_per_key(spark.read.schema(schema).parquet(path), "source_file")
+def _read_staged(spark: SparkSession, path: str, schema: T.StructType,
+                 keep_attempt: bool = False) -> DataFrame:
+    """Staged rows of every file, one attempt per file.
+
+    With a compacted snapshot (see :func:`compact`), only attempts newer than
+    the snapshot are read from the appended folders; attempt ids start with
+    their time, so the test prunes the older ``attempt`` partitions.
+    """
+    rows = spark.read.schema(schema).parquet(path)
+    try:
+        snapshot = versioned.read_current(spark, f"{path}_snapshots", schema)
+    except (FileNotFoundError, AnalysisException):
+        snapshot = None
+    if snapshot is not None:
+        newest = snapshot.agg(F.max(ATTEMPT)).first()[0]
+        if newest is not None:
+            rows = rows.where(F.col(ATTEMPT) > F.lit(newest)).unionByName(snapshot)
+    return one_attempt_per_key(rows, "source_file", keep_attempt)
+
+
+def compact(spark: SparkSession, root: str) -> None:
+    """Publish the staged lines and histograms (one attempt per file) as snapshots.
+
+    Later reads take a snapshot plus only the attempts appended after it.
+    Nothing is deleted; old attempt folders can be removed by retention policy.
+    """
+    for name, schema in (("staged", _staged_schema()), ("histograms", HISTOGRAM)):
+        current = _read_staged(spark, f"{root}/{name}", schema, keep_attempt=True)
+        versioned.publish(current.select(*schema.fieldNames()), f"{root}/{name}_snapshots")
 
 
 def current_bounds(spark: SparkSession, root: str) -> cleaning.Bounds:
