@@ -115,3 +115,17 @@ def test_filtered_export_round_trip(spark, data_dir):
     assert back.count() == view.count()
     assert {r["month"] for r in back.select("month").distinct().collect()} == {
         "2024-03", "2024-04", "2024-05"}
+
+
+def test_stored_quarantine_keeps_bad_lines_with_reasons(spark):
+    # Made-up export lines: one good, two bad, one header.
+    lines = [HEADER, "1,A,LAMP,2,2024-01-05,1.50,7,UK,3.00", "2,B,LAMP,x,2024-01-05,1.50,7,UK,3.00",
+             "3,C,LAMP,2,2024-13-01,1.50,7,UK,3.00"]
+    rows = spark.createDataFrame([("q.csv", i + 1, t) for i, t in enumerate(lines)], schemas.CSV_ROWS)
+    out = run_folder(spark, "test_quarantine")
+    good = run_csv_source(rows, out)
+    assert [r["line_no"] for r in good.collect()] == [2]
+    bad = {r["line_no"]: r for r in csv_lines.stored_quarantine(spark, f"{out}/lines").collect()}
+    assert sorted(bad) == [3, 4]
+    assert bad[3]["text"] == lines[2] and "Quantity" in bad[3]["reason"]
+    assert "date" in bad[4]["reason"]
