@@ -98,3 +98,17 @@ def resent_lines(raw: DataFrame, resend_prefix: str = "store_resend_") -> DataFr
         F.col("o.original_file").alias("original_file"),
         F.col("o.original_at").alias("original_received_at"),
         delay.cast("long").alias("delay_minutes"))
+
+
+def duplicate_lines(raw: DataFrame) -> DataFrame:
+    """Lines that arrived more than once, identical in every column.
+
+    One row per distinct repeated line (nulls compare equal) with ``copies``,
+    the number of times it arrived.  The cleaning keeps such repeats; this
+    report shows where they come from.  A plain grouped count, combined
+    map-side before the shuffle.
+    """
+    columns = raw.columns
+    return (raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+               .where(F.col("copies") > 1)
+               .select(*columns, "copies"))

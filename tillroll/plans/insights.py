@@ -20,3 +20,7 @@ def invoice_cancellations(spark: SparkSession, folder: str) -> DataFrame:
 
 def resent_lines(spark: SparkSession, folder: str) -> DataFrame:
     return retention.resent_lines(raw_lines(spark, folder))
+
+
+def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.duplicate_lines(raw_lines(spark, folder))
