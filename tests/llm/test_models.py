@@ -71,8 +71,8 @@ def test_toxicity_of_held_out_documents(spark, data_dir, scale, recall):
 
 def test_offending_sentence_is_located(spark):
     # Made up for the test: one insult tells toxic documents from harmless ones.
-    rows = [(i, f"A calm start {i}. {'You utter nitwit' if i % 4 == 0 else 'You kind person'}! The end.", None, None, None)
-            for i in range(200)]
+    rows = [(i, f"A calm start {i}. {('You utter', 'Such a', 'What a')[i % 3]} {'nitwit' if i % 4 == 0 else 'person'}! "
+             "The end.", None, None, None) for i in range(240)]
     docs = spark.createDataFrame(rows, DOC_SCHEMA)
     labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
     model = train_toxicity_model(docs, labels)

@@ -50,30 +50,30 @@ class SentenceModel:
 
     def train(self, texts: list[str], toxic: np.ndarray, epochs: int = 150, rate: float = 0.3) -> None:
         """Fit by AdaGrad on the likelihood of the documents' labels."""
-        cells, docs, sentences = [], [], 0
-        sentence_doc: list[np.ndarray] = []
-        done = 0
+        parts, sentence_doc = [], []
+        seen, seen_toxic = np.zeros(1 << BITS), np.zeros(1 << BITS)
+        done = sentences = 0
         for group in groups(texts):
             words = read_words(group)
             if len(words.text):
                 features = affix_features(words, PREFIXES, (), BITS)
                 owner = np.zeros(words.sentence[-1] + 1, dtype=np.int64)
                 owner[words.sentence] = words.text + done
-                pairs = np.unique((words.sentence[:, None] + sentences) << BITS | features)
-                cells.append(pairs)
+                cells = np.unique(words.sentence[:, None] << BITS | features)
+                where, feature = cells >> BITS, cells & ((1 << BITS) - 1)
+                in_docs = np.unique(owner[where] << BITS | feature)
+                seen += np.bincount(in_docs & ((1 << BITS) - 1), minlength=1 << BITS)
+                seen_toxic += np.bincount(in_docs & ((1 << BITS) - 1), toxic[in_docs >> BITS], 1 << BITS)
+                parts.append(((where + sentences).astype(np.int32), feature.astype(np.int32)))
                 sentence_doc.append(owner)
                 sentences += len(owner)
             done += len(group)
-        if not cells:
+        if not parts:
             return
-        cells, docs = np.concatenate(cells), np.concatenate(sentence_doc)
-        where, feature = cells >> BITS, cells & ((1 << BITS) - 1)
-        in_docs = np.unique(docs[where] << BITS | feature)
-        seen_in, seen = in_docs >> BITS, in_docs & ((1 << BITS) - 1)
-        count = np.bincount(seen, minlength=1 << BITS)
-        used = ((count >= MIN_DOCS)
-                & (np.bincount(seen, toxic[seen_in], 1 << BITS) >= MIN_LIFT * toxic.mean() * count))
-        where, feature = where[used[feature]], feature[used[feature]]
+        used = (seen >= MIN_DOCS) & (seen_toxic >= MIN_LIFT * toxic.mean() * seen)
+        where = np.concatenate([w[used[f]] for w, f in parts])
+        feature = np.concatenate([f[used[f]] for _, f in parts])
+        docs = np.concatenate(sentence_doc)
         names, feature = np.unique(feature, return_inverse=True)
         weights, squares = np.zeros(len(names)), np.full(len(names), 1e-2)
         bias, bias_squares = -6.0, 1e-2
