@@ -114,11 +114,15 @@ def _prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
 
 
 def _possible(a: str, b: str) -> Column:
-    """Length and positional filters for documents that share an n-gram."""
+    """Length and positional filters for documents that share an n-gram.
+
+    If it is the first one they share, all n-grams before it are in one set
+    only.  Similar documents pass at their first one, which is enough.
+    """
     size_a, size_b, pos_a, pos_b = (F.col(f"{x}.{f}") for f in ("size", "pos") for x in (a, b))
-    most = F.least(pos_a, pos_b) + F.least(size_a - pos_a, size_b - pos_b)
     return ((100 * F.least(size_a, size_b) >= SIMILARITY * F.greatest(size_a, size_b))
-            & ((100 + SIMILARITY) * most >= SIMILARITY * (size_a + size_b)))
+            & ((100 + SIMILARITY) * (pos_a + pos_b) <= (100 - SIMILARITY) * (size_a + size_b))
+            & ((100 + SIMILARITY) * F.least(size_a - pos_a, size_b - pos_b) >= SIMILARITY * (size_a + size_b)))
 
 
 def _pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
