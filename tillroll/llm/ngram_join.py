@@ -131,7 +131,8 @@ def _pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
 
 
 @F.pandas_udf(BooleanType())
-def _similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+def similar_texts(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    """Whether the n-gram sets of two texts reach the similarity."""
     for left, right in batches:
         last, grams, out = None, None, []
         for x, y in zip(left, right, strict=True):
@@ -155,7 +156,7 @@ def _links(pairs: DataFrame, profiles: DataFrame, docs: DataFrame, folder: str)
     texts = stored(docs.join(ids, "id", "left_semi"), f"{folder}/texts")
     both = (near.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
-    return stored(both.where(_similar("text_a", "text_b")).select("a", "b"), f"{folder}/links")
+    return stored(both.where(similar_texts("text_a", "text_b")).select("a", "b"), f"{folder}/links")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

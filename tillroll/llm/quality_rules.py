@@ -98,17 +98,12 @@ def host_rates(measured: DataFrame, host_col: str) -> DataFrame:
         F.count("*").alias("host_docs"),
         F.sum((F.col("base_failed") | F.col("soft_failed")).cast("long")).alias("host_failures"))
     rate = F.col("host_failures") / F.col("host_docs")
-    prior = (hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("spread"),
-                       F.avg(1 / F.col("host_docs")).alias("per_doc"))
-             .select("mean", (F.col("mean") * (1 - F.col("mean"))).alias("noise"), "spread", "per_doc")
-             .select("mean", F.greatest(F.lit(1e-6), F.col("spread") - F.col("noise") * F.col("per_doc")).alias("extra"),
-                     "noise")
-             .select("mean", F.least(F.lit(1000.0), F.greatest(F.lit(1.0), F.col("noise") / F.col("extra") - 1))
-                     .alias("strength")))
-    return hosts.join(F.broadcast(prior)).select(  # the prior is one row
-        host_col, "host_docs", "host_failures",
-        ((F.col("host_failures") + F.col("mean") * F.col("strength"))
-         / (F.col("host_docs") + F.col("strength"))).alias("host_rate"))
+    mean, spread, per_doc = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("host_docs"))).first()
+    mean = mean or 0.0
+    noise = mean * (1 - mean)
+    extra = max(1e-6, (spread or 0.0) - noise * (per_doc or 0.0))
+    strength = min(1000.0, max(1.0, noise / extra - 1))
+    return hosts.withColumn("host_rate", (F.col("host_failures") + mean * strength) / (F.col("host_docs") + strength))
 
 
 def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
