@@ -9,6 +9,7 @@ from decimal import Decimal, InvalidOperation
 import duckdb
 from pyspark.sql import types as T
 
+from tillroll.sources.csv_lines import parse_export_lines
 from tillroll import schemas
 from tillroll.plans.exports import EXPORT_SCHEMA, export_filtered_csv, run_csv_source
 from tillroll.session import run_folder
@@ -97,7 +98,7 @@ def test_csv_source_reasons(spark):
 def test_csv_sink_round_trips_text(spark):
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType())])
     # Made-up text with the awkward cases: quotes, commas, padding, line breaks.
-    texts = ['say "hi"', "a, b", "  padded  ", "two\nlines", "Müller's café", None, '""', "\\"]
+    texts = ['say "hi"', "a, b", "  padded  ", "two\nlines", "Müller's café", None, '""', "\\", ""]
     df = spark.createDataFrame(list(enumerate(texts)), schema)
     out = run_folder(spark, "test_csv_sink")
     write_csv(df, out)
@@ -129,3 +130,12 @@ def test_stored_quarantine_keeps_bad_lines_with_reasons(spark):
     assert sorted(bad) == [3, 4]
     assert bad[3]["text"] == lines[2] and "Quantity" in bad[3]["reason"]
     assert "date" in bad[4]["reason"]
+
+
+def test_long_quoted_fields_parse(spark):
+    # A made-up description far beyond the usual length, with quotes and commas.
+    text = 'wide, "lamp" ' * 8000
+    quoted = text.replace('"', '""')
+    rows = spark.createDataFrame([("q.csv", 1, f'1,A,"{quoted}",2,2024-01-05,1.50,7,UK,3.00')], schemas.CSV_ROWS)
+    parsed = parse_export_lines(rows).first()
+    assert parsed["reason"] is None and parsed["record"]["Description"] == text

@@ -139,7 +139,7 @@ def _split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
-    return _drop_key(_split(spark, folder)).orderBy("month_index")
+    return _drop_key(fc.holdout_split(_indexed(spark, folder))).orderBy("month_index")
 
 
 def trend_fit(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,6 +33,10 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
        .csv(path))
 
 
+#: Stands for an unquoted empty field while parsing; it must differ from the empty string.
+_NULL = "\x00"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by :func:`write_csv` with a fixed, never inferred, schema.
 
@@ -41,5 +45,5 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """
     return (spark.read.schema(schema).options(**CSV_OPTIONS)
                  .option("multiLine", "true").option("mode", "FAILFAST")
-                 .option("nullValue", "").option("emptyValue", "")
+                 .option("nullValue", _NULL).option("emptyValue", "")
                  .csv(path))

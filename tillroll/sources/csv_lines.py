@@ -20,7 +20,8 @@ from tillroll.schemas import CLEAN_CSV, CSV_EXPORT_HEADER
 EXPORT_FIELDS = CSV_EXPORT_HEADER.split(",")
 
 # One field: quoted (doubled quotes allowed inside) or a run without quotes and commas.
-_FIELD = '"(?:[^"]|"")*"|[^,"]*'
+# Possessive, so that long fields take no stack.
+_FIELD = '"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 _LINE = f"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
 _FIELDS = f"(?:^|,)({_FIELD})"
 _INTEGER = r"^-?[0-9]+$"

@@ -58,6 +58,7 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, schema,
     lower = upper = None
     if key is not None and num_partitions > 1:
         lower, upper = key_bounds(spark, url, table, key, options)
+    options.setdefault("fetchsize", "10000")  # some drivers otherwise hold a whole partition
     reader = spark.read.format("jdbc").options(**options).option("url", url)
     reader = reader.options(**partitioned_options(table, key, lower, upper, num_partitions))
     df = reader.load()

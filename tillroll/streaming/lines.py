@@ -17,11 +17,15 @@ from tillroll import schemas
 from tillroll.sources.tables import line_id
 
 
+#: By default the file source skips files a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
+
+
 def invoice_line_stream(spark: SparkSession, landing: str,
                         max_files_per_trigger: int | None = None,
                         with_line_id: bool = False) -> DataFrame:
     """A streaming DataFrame of the raw invoice lines landing in ``landing``."""
-    reader = spark.readStream.schema(schemas.RAW_LINES)
+    reader = spark.readStream.schema(schemas.RAW_LINES).option("maxFileAge", _ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.parquet(landing)
