@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.components import stored
+from tillroll.llm.components import sized, stored
 from tillroll.session import run_folder
 
 #: Payloads from this size on are stored once.
@@ -53,8 +53,10 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     known = rows.select("id", "digest", "size")
     first = (known.where(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest")
              .agg(F.min("id").alias("response"), F.count("*").alias("n")).where("n > 1").select("digest", "response"))
-    rows = rows.join(first, "digest", "left").withColumn(
-        "refers_to", F.when(F.col("id") > F.col("response"), F.col("response")))
+    # Only the ids are joined, so that payloads move once, to their archive.
+    revisits = (known.where(F.col("size") >= MIN_REVISIT_BYTES).join(first, "digest").where("id > response")
+                .select("id", F.col("response").alias("refers_to")).distinct())
+    rows = rows.join(sized(revisits), "id", "left")
     revisit = F.col("refers_to").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("size"),
                     F.lit(_END))
