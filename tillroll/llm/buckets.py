@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components, sized, stored
+from tillroll.session import run_folder
 
 
 def similar_groups(spark: SparkSession, keyed: DataFrame, sketches: DataFrame, possible: Callable[[str, str], Column],
@@ -63,8 +64,12 @@ def with_line_texts(pairs: DataFrame, places: DataFrame, docs: DataFrame) -> Dat
     """
     wanted = (pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
               .join(places.withColumnRenamed("id", "item"), "item").select("item", "at.id", "at.line"))
-    lines = (docs.join(sized(wanted.select("id").distinct()), "id", "left_semi").dropDuplicates(["id"])
+    folder = run_folder(docs.sparkSession, "line_texts")
+    wanted = stored(wanted, f"{folder}/wanted")
+    lines = (docs.join(sized(wanted.select("id").distinct()), "id", "left_semi")
              .select("id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line", "text")))
-    texts = lines.join(wanted, ["id", "line"])
+    # Lines that nobody asked for are dropped before any text is shuffled.
+    texts = stored(lines.join(sized(wanted), ["id", "line"]).select("item", "text").dropDuplicates(["item"]),
+                   f"{folder}/texts")
     return (pairs.join(texts.select(F.col("item").alias("a"), F.col("text").alias("x")), "a")
             .join(texts.select(F.col("item").alias("b"), F.col("text").alias("y")), "b"))
