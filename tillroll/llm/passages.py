@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.buckets import similar_groups, with_line_texts
 from tillroll.llm.components import stored
 from tillroll.llm.ngram_join import SIMILARITY, similar_texts
-from tillroll.llm.wordhash import LOWER, mix, sequence_hashes, span_hashes, word_spans
+from tillroll.llm.wordhash import LOWER, joined_texts, mix, sequence_hashes, span_hashes, word_spans
 from tillroll.session import run_folder
 
 WIDTH = 5
@@ -80,13 +80,12 @@ def may_be_similar(x: str, y: str) -> Column:
 def _paragraphs(docs: DataFrame) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(doc, *paragraph_keys(text)) for doc, text in zip(batch["id"], batch["text"], strict=True)]
-            if any(len(f[1]) for f in found):
-                yield pd.DataFrame({
-                    "id": np.concatenate([np.full(len(f[1]), f[0]) for f in found]),
-                    "line": np.concatenate([f[1] for f in found]), "n_words": np.concatenate([f[2] for f in found]),
-                    "class": np.concatenate([f[3] for f in found]), "keys": [k for f in found for k in f[4]],
-                    "marks": [m for f in found for m in f[5]]})
+            for place, text in joined_texts(batch["id"], batch["text"]):
+                line, n_words, identity, keys, marks = paragraph_keys(text)
+                doc, line = place(line)
+                if len(line):
+                    yield pd.DataFrame({"id": doc, "line": line, "n_words": n_words, "class": identity,
+                                        "keys": list(keys), "marks": list(marks)})
 
     return docs.mapInPandas(read, "id long, line int, n_words int, class long, keys array<long>, marks array<long>")
 

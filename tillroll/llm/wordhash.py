@@ -10,10 +10,14 @@ the memory to a small multiple of a block plus eight bytes a word.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 
 BLOCK = 1 << 20
+#: Bytes of short texts that are read at once.
+JOINED = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -88,6 +92,32 @@ def _block_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def joined_texts(ids: pd.Series, texts: pd.Series) -> Iterator[tuple[Callable, bytes]]:
+    """Join texts, each from a line of its own, so that many short ones are read in a few array passes.
+
+    Each result holds about ``JOINED`` bytes, or one longer text, with a
+    function that turns line numbers in it into ids and line numbers of texts.
+    """
+    def joined(start: int, stop: int) -> tuple[Callable, bytes]:
+        first = np.cumsum([0, *(text.count(b"\n") + 1 for text in found[start:stop])])
+
+        def place(lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            owner = np.searchsorted(first, lines, side="right") - 1
+            return own[start:stop][owner], lines - first[owner]
+
+        return place, b"\n".join(found[start:stop])
+
+    own, found = ids.to_numpy(), [text or b"" for text in texts]
+    start, size = 0, 0
+    for at, text in enumerate(found):
+        if size and size + len(text) > JOINED:
+            yield joined(start, at)
+            start, size = at, 0
+        size += len(text) + 1
+    if found:
+        yield joined(start, len(found))
+
+
 def sequence_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """A hash of every run of ``width`` words; of all words together where there are fewer."""
     if not len(words):
