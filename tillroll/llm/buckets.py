@@ -56,11 +56,13 @@ def _ordered(pairs: DataFrame) -> DataFrame:
             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
 
 
-def with_line_texts(pairs: DataFrame, places: DataFrame, docs: DataFrame) -> DataFrame:
+def with_line_texts(pairs: DataFrame, places: DataFrame, docs: DataFrame,
+                    clean: Callable[[Column], Column] = lambda text: text) -> DataFrame:
     """Add the texts ``x`` and ``y`` of the lines that stand for the items of pairs ``(a, b)``.
 
     ``places`` has an ``id`` and a struct ``at`` of a document's ``id`` and a
-    ``line`` number for each item; ``docs`` has ``id`` and ``text``.
+    ``line`` number for each item; ``docs`` has ``id`` and ``text``.  ``clean``
+    is applied once to each line, however many pairs it is in.
     """
     wanted = (pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
               .join(places.withColumnRenamed("id", "item"), "item").select("item", "at.id", "at.line"))
@@ -69,7 +71,8 @@ def with_line_texts(pairs: DataFrame, places: DataFrame, docs: DataFrame) -> Dat
     lines = (docs.join(sized(wanted.select("id").distinct()), "id", "left_semi")
              .select("id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line", "text")))
     # Lines that nobody asked for are dropped before any text is shuffled.
-    texts = stored(lines.join(sized(wanted), ["id", "line"]).select("item", "text").dropDuplicates(["item"]),
+    texts = stored(lines.join(sized(wanted), ["id", "line"]).select("item", clean(F.col("text")).alias("text"))
+                   .dropDuplicates(["item"]),
                    f"{folder}/texts")
     return (pairs.join(texts.select(F.col("item").alias("a"), F.col("text").alias("x")), "a")
             .join(texts.select(F.col("item").alias("b"), F.col("text").alias("y")), "b"))
