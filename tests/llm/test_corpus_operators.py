@@ -1,11 +1,12 @@
 """Lines, passages and mixtures on small invented corpora with odd rows."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tillroll.llm.line_dedup import remove_repeated_lines
 from tillroll.llm.mixing import mix_documents
-from tillroll.llm.passages import repeated_passages
+from tillroll.llm.passages import equal_runs, repeated_passages
 
 DOC_SCHEMA = "doc_id long, text string, lang string, source string, line string, id string"
 LONG = " ".join(f"word{i}" for i in range(60))
@@ -33,6 +34,21 @@ def test_similar_passages_form_one_cluster(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_inside_and_across_lines_are_found(spark):
+    def own(name, n):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    shared, broken = own("shared", 51).split(), own("broken", 54).split()
+    changed = [*shared[:25], "changed", *shared[26:]]
+    docs = corpus(spark, [f"{own('a', 90)} {' '.join(shared)} {own('b', 40)}", f"{own('c', 7)}\n{own('d', 80)} {' '.join(shared).upper()}",
+                          f"{own('e', 60)} {' '.join(broken[:15])}\n{' '.join(broken[15:])} {own('f', 60)}",
+                          f"{own('g', 70)} {' '.join(broken[:40])}\n\n{' '.join(broken[40:])} {own('h', 70)}",
+                          f"{own('i', 99)} {' '.join(shared[:49])} {own('j', 99)}"])
+    rows = {(r.id, r.line, r.word, r.n_words, r.kept_id, r.removed) for r in repeated_passages(docs.drop("id")).collect()}
+    assert rows == {(0, 0, 90, 51, 0, False), (1, 1, 87, 51, 0, True), (2, 0, 60, 54, 2, False), (3, 0, 70, 54, 2, True)}
+    assert equal_runs(np.array(shared), np.array(changed)) == [(0, 51)]
+
+
 def test_mixture_reaches_its_targets(spark):
     docs = corpus(spark, [f"{LONG} {'© Copyright' if i % 5 == 0 else ''}" for i in range(400)] + [None, ""])
     targets = {"source": spark.createDataFrame([("s0", 0.4), ("s1", 0.3), ("s2", 0.2), ("s3", 0.1)], "source string, target double"),
