@@ -1,10 +1,12 @@
 """Lines, passages and mixtures on small invented corpora with odd rows."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm.line_dedup import remove_repeated_lines
+from tillroll.llm.line_dedup import MAX_BITS, MAX_EDITS, line_items, remove_repeated_lines
 from tillroll.llm.mixing import mix_documents
 from tillroll.llm.passages import equal_runs, repeated_passages
 
@@ -26,6 +28,32 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n_words, n_changed", [(5, 1), (8, 1), (11, 1), (12, 1), (14, 1), (30, 1), (30, 3), (60, 1), (60, 6), (150, 1), (150, 15)])
+def test_lines_within_the_edit_limit_meet(n_words, n_changed):
+    rnd = random.Random(n_words)
+    met = tried = 0
+    while tried < 200:
+        words = ["".join(rnd.choices("abcdefghijklmnop", k=rnd.randint(2, 9))) for _ in range(n_words)]
+        other = list(words)
+        changed = rnd.sample(range(n_words), n_changed)
+        if 100 * sum(max(3, len(words[at])) for at in changed) > MAX_EDITS * len(" ".join(words)):
+            continue
+        tried += 1
+        for at in changed:
+            other[at] = "xyz"
+        _, _, bits, keys = line_items(f"{' '.join(words)}\n{' '.join(other)}".encode())
+        met += bool(set(keys[0]) & set(keys[1])) and int(np.bitwise_count(bits.view(np.uint64)[0] ^ bits.view(np.uint64)[1])) <= MAX_BITS
+    assert met >= 190
+
+
+def test_lines_with_a_changed_word_are_removed(spark):
+    lines = ["a b plain short line here", LONG, " ".join(f"item{i}" for i in range(20))]
+    docs = corpus(spark, ["\n".join(lines), "\n".join([lines[0].replace("b", "c", 1), LONG.replace("word30", "changed"),
+                                                      lines[2].replace("item7 ", "")]), "a b quite other words stand here"])
+    rows = {r.doc_id: r.n_removed for r in remove_repeated_lines(docs.drop("id")).collect()}
+    assert rows == {0: 0, 1: 3, 2: 0}
+
+
 def test_similar_passages_form_one_cluster(spark):
     docs = corpus(spark, [f"intro\n{LONG}", LONG.replace("word30", "changed"), None, "", LONG,
                           " ".join(f"other{i}" for i in range(60))])
