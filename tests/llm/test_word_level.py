@@ -125,3 +125,13 @@ def test_hosts_decide_on_soft_failures(spark):
     assert not any(kept[i] for i in range(190)) and all(kept[i] for i in range(190, 200))
     assert all(kept[1000 + i] for i in range(180))
     assert not kept[2000] and not kept[2001]
+
+
+def test_soft_failures_reject_by_severity_and_host(spark):
+    clean = " ".join(f"word{i}" for i in range(60))
+    noisy, mild, severe = (" ".join(f"word{i}{'*' * n if i < k else ''}" for i in range(60)) for n, k in ((1, 30), (1, 8), (20, 60)))
+    rows = [(100 * host + i, noisy if i < 18 else mild if i == 18 else clean, f"usual{host}", None)
+            for host in range(10) for i in range(100)]
+    rows += [(5000 + i, severe if i == 0 else mild if i == 1 else clean, "good", None) for i in range(100)]
+    kept = {r.doc_id: r.kept for r in apply_quality_rules(spark.createDataFrame(pd.DataFrame(rows), DOC_SCHEMA)).collect()}
+    assert {doc for doc, stays in kept.items() if not stays} == {100 * host + i for host in range(10) for i in range(18)} | {5000}

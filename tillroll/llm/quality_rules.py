@@ -4,8 +4,9 @@ Each text is measured once (words, symbols, repeated lines, repeated word
 runs).  *Base* rules reject a document by itself.  *Soft* rules point to
 trouble but are often wrong about a single page, so the host decides: soft
 failures are counted per host, the rate is shrunk towards the usual rate of
-all hosts by a beta prior fitted to them, and on hosts whose shrunken rate is
-high, documents that fail a soft rule are rejected too.  Clean documents stay
+all hosts by a beta prior fitted to them, and the higher it is, the less a
+document may exceed the soft limits.  On bad hosts any soft failure rejects, and
+severe failures reject on every host.  Clean documents stay
 wherever they come from, and a host with few documents can't be condemned by
 one or two of them.
 """
@@ -24,6 +25,8 @@ from tillroll.session import run_folder
 
 MIN_WORDS = 50
 RUN = 3
+#: Failures of more than so many times a soft limit reject a document on any host.
+SEVERE = 10
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 
@@ -86,6 +89,13 @@ def soft_failure() -> Column:
             | (mean_length < 3) | (mean_length > 12))
 
 
+def severity() -> Column:
+    """How many times over a soft limit a document is, by the rule it breaks most."""
+    words, lines = (F.greatest(n, F.lit(1)) for n in ("n_words", "n_lines"))
+    mean_length = F.greatest("word_chars", F.lit(1)) / words
+    return F.greatest(10 * F.col("n_symbols") / words, 10 * F.col("n_dup_lines") / (3 * lines), 3 / mean_length, mean_length / 12)
+
+
 def host_rates(measured: DataFrame, host_col: str) -> DataFrame:
     """Per host: documents, failures, and the failure rate shrunk by a beta prior.
 
@@ -114,6 +124,10 @@ def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     those small rows are grouped by host and joined back.  Documents without a
     host form one host together.  Null and empty texts fail the base rules.
     Repeated rows are judged each for itself.
+
+    On hosts with a rate of half of ``max_host_rate`` or more, any soft failure
+    rejects.  Below, a document may exceed the soft limits by a factor that grows
+    with the inverse square of the rate, up to ``SEVERE``.
     """
     spark = docs.sparkSession
     out = f"{run_folder(spark, 'quality')}/measures"
@@ -122,7 +136,8 @@ def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str =
      .withColumn("base_failed", base_failure()).withColumn("soft_failed", soft_failure())
      .write.parquet(out))
     measured = spark.read.parquet(out)
-    strict = F.col("host_rate") > max_host_rate
+    allowed = F.least(F.lit(SEVERE), F.pow(max_host_rate / 2 / F.greatest("host_rate", F.lit(1e-9)), F.lit(2)))
+    strict = (allowed <= 1) | (severity() > allowed)
     return (measured.join(host_rates(measured, "host"), "host")
             .withColumn("kept", ~F.col("base_failed") & ~(strict & F.col("soft_failed"))))
 
