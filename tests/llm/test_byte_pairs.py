@@ -36,7 +36,7 @@ def encoder(ranks):
 
 @pytest.mark.parametrize("text", [
     "", " ", "   ", "a  b", "a   b  ", "\n\n x\t y \x1c z\x85　 w", "it's we'LL 'tis  's", "naïve 東京都 🙂🙂 ١٢٣",
-    "<|endoftext|> is plain text here", "ab" * 5000, "aaaaaaaaaaaaaaab" * 300, " " * 3000 + "x", "́​­  　x"])
+    "<|endoftext|> is plain text here", "ab" * 5000, "aaaaaaaaaaaaaaab" * 300, " " * 3000 + "x", "\u0301\u200b\u00ad\u2003 \u3000x"])
 def test_equals_the_library(encoder, library, text):
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode_ordinary(text)
 
