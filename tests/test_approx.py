@@ -74,3 +74,10 @@ def test_approx_outlier_bounds_ranks(spark, data_dir, folder_name):
             lo, hi = bisect.bisect_left(values, v), bisect.bisect_right(values, v)
             assert lo - 0.001 * n <= p * n <= hi + 0.001 * n
         assert bounds[measure]["lower"] <= bounds[measure]["upper"]
+
+
+def test_returns_in_another_partition_are_subtracted(spark):
+    rows = [("mug", 5000)] * 3 + [("mug", -4500)] * 3 + [(f"item {i}", 600) for i in range(12)] + [("gone", -10), (None, 9)]
+    view = spark.createDataFrame(rows, "description string, quantity long").repartition(len(rows))
+    top = approx.approx_top_products(view, n=2).collect()
+    assert [tuple(r) for r in top] == [(1, "mug", 1500), (2, "item 0", 600)]

@@ -82,12 +82,14 @@ def test_csv_source_reasons(spark):
         "7,G,LAMP,2,2024-01-05,1.50,7,UK",
         "8,H,LAMP,2,05/01/2024,1.50,7,UK,3.00",
         "9,I,LAMP,2,2024-01-05,$1.50,7,UK,3.00",
+        ",J,LAMP,2,2024-01-05,1.50,7,,3.00",
     ]
     rows = [("f.csv", i + 1, text) for i, text in enumerate(lines)]
     parsed = csv_lines.parse_export_lines(spark.createDataFrame(rows, schemas.CSV_ROWS))
     good = {r["line_no"]: r for r in csv_lines.good_rows(parsed).collect()}
     bad = {r["line_no"]: r["reason"] for r in csv_lines.quarantined(parsed).collect()}
-    assert sorted(good) == [2, 8]
+    assert sorted(good) == [2, 8, 13]
+    assert good[13]["InvoiceNo"] is None and good[13]["StockCode"] == "J" and good[13]["Country"] is None
     assert good[2]["Description"] == 'MUG, "BIG"'
     assert good[8]["CustomerID"] is None
     assert set(bad) == {3, 4, 5, 9, 10, 11, 12}

@@ -98,8 +98,8 @@ def test_replayed_batch_counts_once(spark, folder):
     batch = spark.read.schema(schemas.RAW_LINES).parquet(f"{folder}/landing/store_drop_001.xlsx.parquet")
     from tillroll.sources.tables import line_id
     replay = batch.select("*", line_id().alias("line_id"))
-    star_load._write_batch(f"{folder}/state")(replay, 99)
-    star = star_load.current_star(spark, f"{folder}/state")
+    star_load.stage_batch(f"{folder}/state")(replay, 99)
+    star = star_load.publish(spark, f"{folder}/state")
     rows = [r for _, rs in files for r in rs]
     expected_clean, _ = cleaning.clean_lines(spark.createDataFrame(rows, schemas.RAW_LINES))
     assert star.sales_fact.count() == expected_clean.count()
@@ -129,11 +129,12 @@ def test_staging_compaction_keeps_the_star(spark, folder):
     land(spark, f"{folder}/landing", files[:3])
     star_load.ingest(invoice_line_stream(spark, f"{folder}/landing", 1, with_line_id=True),
                      f"{folder}/state")
+    star_load.publish(spark, f"{folder}/state")
     star_load.compact(spark, f"{folder}/state")
     land(spark, f"{folder}/landing", files[3:])
     star_load.ingest(invoice_line_stream(spark, f"{folder}/landing", 1, with_line_id=True),
                      f"{folder}/state")
-    star = star_load.current_star(spark, f"{folder}/state")
+    star = star_load.publish(spark, f"{folder}/state")
     rows = [r for _, rs in files for r in rs]
     expected, _ = cleaning.clean_lines(spark.createDataFrame(rows, schemas.RAW_LINES))
     assert star.sales_fact.count() == expected.count()
@@ -141,3 +142,47 @@ def test_staging_compaction_keeps_the_star(spark, folder):
     want = sorted(tuple(r) for r in dimensions.build_sales_fact(
         expected.withColumn("line_id", F.lit("x"))).drop("sales_id").collect())
     assert got == want
+
+
+def test_pieces_of_one_workbook_all_count(spark, folder):
+    """Two landed files carry the same workbook name; the second also brings a repeated line."""
+    (name, rows), = made_up_lines(1)
+    for i, piece in enumerate((rows[:2], rows[1:])):
+        land(spark, f"{folder}/landing", [(f"{name}.{i}", piece)])
+        star_load.ingest(invoice_line_stream(spark, f"{folder}/landing", 1, with_line_id=True), f"{folder}/state")
+    star = star_load.publish(spark, f"{folder}/state")
+    expected, _ = cleaning.clean_lines(spark.createDataFrame(rows[:2] + rows[1:], schemas.RAW_LINES))
+    assert star.sales_fact.count() == expected.count() > 0
+
+
+def as_sets(star):
+    return {name: sorted(map(str, df.drop("sales_id").collect())) for name, df in star.tables().items()}
+
+
+def test_star_follows_bounds_that_later_files_move(spark, folder):
+    """Every publish equals a batch load: lines leave and enter the bounds, and dimension rows with them."""
+    def store_line(day, code, text, quantity, price, customer, country, file):
+        when = None if day is None else DAY + dt.timedelta(days=day)
+        return (f"{quantity}", code, text, quantity, when, Decimal(price), customer, country, file, DAY)
+
+    waves = [
+        [store_line(i % 7, f"P{i % 5}", f"item {i % 5}", 1 + i % 40, "1.5", i % 6, "UK", "a") for i in range(150)]
+        + [store_line(90, "P9", "rare", 41, "2", 7, "Malta", "a"), store_line(8, "P1", "renamed", 41, "2", 1, "FR", "a")],
+        [store_line(i % 9, f"P{i % 4}", None, 10 + i % 3, "1.5", i % 9, "DE", "b") for i in range(400)]
+        + [store_line(None, "P8", "undated", 11, "1.5", 8, None, "b")],
+        [store_line(3, "P2", "item 2", 90 + i, "7", 3, "UK", "c") for i in range(60)],
+    ]
+    rows = []
+    for i, wave in enumerate(waves):
+        land(spark, f"{folder}/landing", [(f"wave_{i}", wave)])
+        rows += wave
+        star_load.ingest(invoice_line_stream(spark, f"{folder}/landing", 1, with_line_id=True), f"{folder}/state")
+        star = star_load.publish(spark, f"{folder}/state")
+        expected, _ = cleaning.clean_lines(spark.createDataFrame(rows, schemas.RAW_LINES))
+        batch = as_sets(dimensions.build_star(expected.withColumn("line_id", F.lit("x")), "line_id"))
+        assert as_sets(star) == batch
+        assert as_sets(star_load.current_star(spark, f"{folder}/state")) == batch
+        if i == 0:
+            published = star
+            first = batch
+    assert as_sets(published) == first  # an older version stays readable

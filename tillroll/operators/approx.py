@@ -3,10 +3,10 @@
 The distinct counts use Spark's HyperLogLog++ sketch and the quantiles its
 mergeable quantile summary: both are fixed-size aggregation buffers, so memory
 does not grow with the number of distinct values.  The approximate best
-sellers use a weighted Misra-Gries summary per partition: each partition keeps
-at most ``capacity`` counters, and the summaries are merged by an ordinary
-grouped sum, which bounds the error of every estimate by ``U / (capacity+1)``
-where ``U`` is the total of positive units.
+sellers use weighted Misra-Gries summaries: each partition keeps at most
+``capacity`` counters of units sold and as many of units returned, and all of
+them are merged by an ordinary grouped sum.  The error of every estimate is at
+most ``(U + R) / (capacity + 1)``, where ``U`` units were sold and ``R`` returned.
 """
 
 from __future__ import annotations
@@ -53,19 +53,23 @@ def approx_price_quantiles(view: DataFrame, probabilities=PRICE_QUANTILES,
 
 
 def _summarise(capacity: int):
+    def add(counters: pd.Series, lines: pd.DataFrame) -> pd.Series:
+        counters = counters.add(lines.groupby("description", sort=False)["quantity"].sum(), fill_value=0)
+        if len(counters) > capacity:
+            ordered = counters.sort_values(ascending=False, kind="stable")
+            kept = ordered.iloc[:capacity] - ordered.iloc[capacity]
+            counters = kept[kept > 0]
+        return counters
+
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
+        # Returned units are counted apart: their purchases may be in another partition.
+        sold, returned = pd.Series(dtype="int64"), pd.Series(dtype="int64")
         for pdf in batches:
-            batch = pdf.groupby("description", sort=False)["quantity"].sum()
-            counters = counters.add(batch, fill_value=0)
-            if len(counters) > capacity:
-                ordered = counters.sort_values(ascending=False, kind="stable")
-                cut = max(int(ordered.iloc[capacity]), 0)
-                kept = ordered.iloc[:capacity] - cut
-                counters = kept[kept > 0]
-        counters = counters[counters > 0]
-        yield pd.DataFrame({"description": counters.index.astype(object),
-                            "quantity": counters.values.astype("int64")})
+            sold = add(sold, pdf[pdf["quantity"] > 0])
+            returned = add(returned, pdf[pdf["quantity"] < 0].assign(quantity=lambda d: -d["quantity"]))
+        for counters in (sold, -returned):
+            yield pd.DataFrame({"description": counters.index.astype(object),
+                                "quantity": counters.values.astype("int64")})
     return summarise
 
 

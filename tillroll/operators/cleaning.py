@@ -6,12 +6,10 @@ measured on the rows that remain, then a trim on both bounds together, then
 the line total.  Trimming one measure before measuring the other would give
 different bounds.
 
-Exact percentiles are computed from a value histogram: the lines are first
-reduced to ``(measure, value, count)`` by a distributed, map-side-combined
-aggregation, and only the distinct values reach the percentile aggregate.  A
-hot value (say, quantity 1 on a third of all lines) collapses to one row per
-partition before the shuffle, and the final aggregate holds one entry per
-distinct value instead of one per line.
+The percentiles are exact and selected by rank (see
+:mod:`tillroll.operators.quantiles`): each pass over the two measured columns
+is one aggregation to counts of value ranges, whatever the number of lines or
+distinct prices.
 """
 
 from __future__ import annotations
@@ -19,14 +17,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.columns import NO_DESCRIPTION, calendar_date
+from tillroll.operators.quantiles import exact_percentiles
 
 TRIM_MEASURES = ("Quantity", "UnitPrice")
 
+BOUNDS_SCHEMA = T.StructType([T.StructField("measure", T.StringType()),
+                              T.StructField("lower", T.DoubleType()),
+                              T.StructField("upper", T.DoubleType())])
+
 
 def drop_missing_customer(df: DataFrame, column: str = "CustomerID") -> DataFrame:
     """Keep only lines that name a customer."""
@@ -69,7 +72,7 @@ def _measures_frame(df: DataFrame, measures) -> DataFrame:
     return df.sparkSession.createDataFrame([(m, i) for i, m in enumerate(measures)], schema)
 
 
-def _stack(df: DataFrame, measures) -> DataFrame:
+def measured_values(df: DataFrame, measures=TRIM_MEASURES) -> DataFrame:
     """One ``(measure, value)`` row per non-null value of each measure."""
     pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
                       for m in measures])
@@ -77,26 +80,6 @@ def _stack(df: DataFrame, measures) -> DataFrame:
               .where(F.col("value").isNotNull() & ~F.isnan("value")))
 
 
-def outlier_bounds(lines: DataFrame, measures=TRIM_MEASURES, lower: float = 0.01,
-                   upper: float = 0.99) -> DataFrame:
-    """Exact, linearly interpolated percentiles of each measure.
-
-    Returns ``(measure, lower, upper)`` rounded to 9 decimals, one row per
-    measure; a measure with no values has null bounds.  NaN is treated as
-    missing.
-    """
-    hist = (_stack(lines, measures)
-            .groupBy("measure", "value").agg(F.count(F.lit(1)).alias("n")))
-    pct = (hist.groupBy("measure")
-               .agg(F.percentile("value", F.array(F.lit(lower), F.lit(upper)), F.col("n")).alias("p")))
-    bounds = pct.select("measure",
-                        F.round(F.col("p")[0], 9).alias("lower"),
-                        F.round(F.col("p")[1], 9).alias("upper"))
-    return (F.broadcast(_measures_frame(lines, measures))
-            .join(bounds, "measure", "left")
-            .orderBy("ord").select("measure", "lower", "upper"))
-
-
 def approx_outlier_bounds(lines: DataFrame, measures=TRIM_MEASURES, lower: float = 0.01,
                           upper: float = 0.99, accuracy: int = 10000) -> DataFrame:
     """Percentile bounds from Spark's mergeable quantile summary.
@@ -105,7 +88,7 @@ def approx_outlier_bounds(lines: DataFrame, measures=TRIM_MEASURES, lower: float
     each bound is a value of the column whose rank is within ``n / accuracy``
     of the exact rank.
     """
-    pct = (_stack(lines, measures).groupBy("measure")
+    pct = (measured_values(lines, measures).groupBy("measure")
            .agg(F.percentile_approx("value", [lower, upper], accuracy).alias("p")))
     bounds = pct.select("measure", F.col("p")[0].alias("lower"), F.col("p")[1].alias("upper"))
     return (F.broadcast(_measures_frame(lines, measures))
@@ -115,17 +98,30 @@ def approx_outlier_bounds(lines: DataFrame, measures=TRIM_MEASURES, lower: float
 
 @dataclass(frozen=True)
 class Bounds:
-    """Inclusive trim bounds per measure, as recorded by :func:`collect_bounds`."""
+    """Inclusive trim bounds per measure, as measured by :func:`percentile_bounds`."""
 
     values: dict  # measure -> (lower, upper); either may be None
 
-    def rows(self) -> list[tuple]:
-        return [(m, lo, hi) for m, (lo, hi) in self.values.items()]
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row ``(measure, lower, upper)`` per measure."""
+        return spark.createDataFrame([(m, lo, hi) for m, (lo, hi) in self.values.items()], BOUNDS_SCHEMA)
 
 
-def collect_bounds(bounds: DataFrame) -> Bounds:
-    """Fetch the (tiny, one row per measure) bounds table to the driver."""
-    return Bounds({r["measure"]: (r["lower"], r["upper"]) for r in bounds.collect()})
+def percentile_bounds(values: DataFrame, measures=TRIM_MEASURES, lower: float = 0.01,
+                      upper: float = 0.99) -> Bounds:
+    """Exact, linearly interpolated percentiles of each measure, rounded to 9 decimals.
+
+    ``values`` holds ``measure``, ``value`` and ``n``, how often the value
+    counts.  A measure with no values has null bounds.
+    """
+    found = exact_percentiles(values, [lower, upper])
+    return Bounds({m: tuple(round(v, 9) for v in found[m]) if m in found else (None, None) for m in measures})
+
+
+def outlier_bounds(lines: DataFrame, measures=TRIM_MEASURES, lower: float = 0.01,
+                   upper: float = 0.99) -> Bounds:
+    """The percentile bounds of ``lines``; nulls and NaN are ignored."""
+    return percentile_bounds(measured_values(lines, measures).withColumn("n", F.lit(1)), measures, lower, upper)
 
 
 def _literal_bound(value: float, dtype: T.DataType, side: str):
@@ -145,10 +141,10 @@ def _literal_bound(value: float, dtype: T.DataType, side: str):
     return F.lit(value).cast(dtype)
 
 
-def trim_outliers(lines: DataFrame, bounds: Bounds) -> DataFrame:
-    """Keep lines whose measures all lie within their bounds, inclusive.
+def within_bounds(lines: DataFrame, bounds: Bounds) -> Column:
+    """Whether all measures of a line lie within their bounds, inclusive.
 
-    A null value, or a measure with null bounds, fails the test.
+    Never true for a null value or a measure with null bounds.
     """
     cond = F.lit(True)
     types = {f.name: f.dataType for f in lines.schema.fields}
@@ -159,18 +155,23 @@ def trim_outliers(lines: DataFrame, bounds: Bounds) -> DataFrame:
         c = F.col(measure)
         cond = cond & (c >= _literal_bound(lo, types[measure], "lower")) \
                     & (c <= _literal_bound(hi, types[measure], "upper"))
-    return lines.where(cond)
+    return cond
+
+
+def trim_outliers(lines: DataFrame, bounds: Bounds) -> DataFrame:
+    """Keep lines whose measures all lie within their bounds."""
+    return lines.where(within_bounds(lines, bounds))
 
 
 def clean_lines(raw: DataFrame, lower: float = 0.01, upper: float = 0.99,
                 work: DataFrame | None = None) -> tuple[DataFrame, Bounds]:
     """Clean raw lines; returns the lazy cleaned lines and the bounds used.
 
-    Measuring the bounds is one aggregation job over two pruned columns of
-    ``raw``; the cleaned lines are then a single map-only pass: filter, trim
+    Measuring the bounds takes a few aggregation jobs over two pruned columns
+    of ``raw``; the cleaned lines are then a single map-only pass: filter, trim
     and derive.  ``work`` may give the same rows laid out for the heavy pass
     (for example spread over more partitions); by default it is ``raw``.
     """
-    bounds = collect_bounds(outlier_bounds(row_rules(raw), TRIM_MEASURES, lower, upper))
+    bounds = outlier_bounds(row_rules(raw), TRIM_MEASURES, lower, upper)
     ruled = row_rules(raw if work is None else work)
     return line_total(trim_outliers(ruled, bounds)), bounds

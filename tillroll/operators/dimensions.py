@@ -1,9 +1,10 @@
 """Building the star schema from cleaned lines.
 
-Each dimension is one aggregation keyed on the dimension's own key.  "Latest
-value wins" is the maximum of a ``(has_date, date, value)`` struct, which is a
-declarative aggregate: Spark combines it map-side, so a customer or product
-with millions of lines costs one row per partition in the shuffle.
+"Latest value wins" takes two aggregations: the latest date of each distinct
+value of a key, which is a hash aggregation combined before the shuffle, and
+over that much smaller table the maximum of ``(has_date, date, value)``.  A
+customer or product with millions of lines costs one row per value and
+partition in the shuffle.
 """
 
 from __future__ import annotations
@@ -26,6 +27,11 @@ def latest_value(value: str, date: str = "InvoiceDate") -> Column:
     return F.max(F.when(v.isNotNull(), candidate))["v"]
 
 
+def latest_dates(lines: DataFrame, key: str, value: str, date: str = "InvoiceDate") -> DataFrame:
+    """Each distinct ``(key, value)`` with its latest ``date``."""
+    return lines.groupBy(key, value).agg(F.max(date).alias(date))
+
+
 def build_time_dim(clean: DataFrame, date: str = "InvoiceDate") -> DataFrame:
     """One row per distinct invoice date: ``yyyyMMdd`` key, date, year, month."""
     d = F.col("invoice_date")
@@ -54,7 +60,7 @@ def build_customer_dim(clean: DataFrame, country_dim: DataFrame | None = None,
     """One row per customer with the id of the country of its latest purchase."""
     if country_dim is None:
         country_dim = build_country_dim(clean, country)
-    latest = (clean.groupBy(F.col(customer).alias("customer_id"))
+    latest = (latest_dates(clean, customer, country, date).groupBy(F.col(customer).alias("customer_id"))
                    .agg(latest_value(country, date).alias("country_name")))
     return (latest.join(country_dim, "country_name", "left")
                   .select("customer_id", F.col("country_id").cast("int")))
@@ -63,8 +69,9 @@ def build_customer_dim(clean: DataFrame, country_dim: DataFrame | None = None,
 def build_product_dim(clean: DataFrame, code: str = "StockCode",
                       description: str = "Description", date: str = "InvoiceDate") -> DataFrame:
     """One row per stock code with its latest description."""
-    return (clean.groupBy(F.col(code).alias("product_id"))
-                 .agg(latest_value(description, date).alias("description")))
+    return (latest_dates(clean, code, description, date).groupBy(F.col(code).alias("product_id"))
+                 .agg(latest_value(description, date).alias("description"))
+                 .where(F.col("product_id").isNotNull()))
 
 
 def build_sales_fact(clean: DataFrame, id_column: str = "line_id") -> DataFrame:
@@ -103,7 +110,7 @@ def dimension_conflicts(clean: DataFrame) -> DataFrame:
     their count and the value that wins under the latest-value rule.
     """
     def conflicts(kind: str, key: str, value: str) -> DataFrame:
-        return (clean.groupBy(F.col(key).cast("string").alias("code"))
+        return (latest_dates(clean, key, value).groupBy(F.col(key).cast("string").alias("code"))
                      .agg(F.count_distinct(value).alias("n_values"),
                           latest_value(value).alias("winner"))
                      .where(F.col("n_values") >= 2)

@@ -8,7 +8,7 @@ history is ever gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import month_label, safe_ratio
@@ -73,31 +73,32 @@ LINE_FIELDS = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate
 
 
 def resent_lines(raw: DataFrame, resend_prefix: str = "store_resend_") -> DataFrame:
-    """Lines of re-sent workbooks that repeat a line received earlier elsewhere.
+    """Lines of re-sent workbooks that were received earlier in another file.
 
     A line of a file whose name starts with ``resend_prefix`` is matched, on
-    every line field (nulls equal to nulls), with the lines of other files
-    received before it; the earliest such receipt is reported with its file
-    and the delay in whole minutes.  Re-sent lines with no earlier match are
-    not reported.  The match is an equi-join on the invoice number and code,
-    fine-grained keys, with the remaining fields compared null-safely.
+    every line field (nulls equal to nulls), with lines that arrived earlier in
+    any other file, re-sent ones included.  The earliest receipt is reported
+    with its file (the first by name if several arrived at once) and the delay
+    in whole minutes.  Every repeated line is reported, even if its file holds
+    it twice.  Two receipts per line are enough to compare with: the earliest,
+    and for lines of that same file the earliest in another one.
     """
-    resend = F.col("source_file").startswith(resend_prefix)
-    again = raw.where(resend).select(*LINE_FIELDS, "source_file", "received_at")
-    first = raw.where(~resend).select(
-        *[F.col(c).alias(f"o_{c}") for c in LINE_FIELDS],
-        F.col("source_file").alias("original_file"), F.col("received_at").alias("original_at"))
-    same = [again[c].eqNullSafe(first[f"o_{c}"]) for c in LINE_FIELDS]
-    earlier = first["original_at"] < again["received_at"]
-    matched = again.join(first, [*same, earlier], "inner")
-    best = matched.groupBy(*LINE_FIELDS, "source_file", "received_at").agg(
-        F.min_by(F.struct("original_file", "original_at"), F.col("original_at")).alias("o"))
-    delay = F.timestamp_diff("MINUTE", F.col("o.original_at"), F.col("received_at"))
-    return best.select(
-        "InvoiceNo", "StockCode", "InvoiceDate", F.col("source_file"), "received_at",
-        F.col("o.original_file").alias("original_file"),
-        F.col("o.original_at").alias("original_received_at"),
-        delay.cast("long").alias("delay_minutes"))
+    receipts = raw.groupBy(*LINE_FIELDS, "source_file").agg(F.min("received_at").alias("received_at"))
+    in_order = Window.partitionBy(*LINE_FIELDS).orderBy("received_at", "source_file")
+    earliest = (receipts.withColumn("place", F.row_number().over(in_order)).where("place <= 2")
+                .groupBy(*[F.col(c).alias(f"o_{c}") for c in LINE_FIELDS])
+                .agg(F.sort_array(F.collect_list(F.struct("received_at", "source_file"))).alias("receipts"))
+                .where(F.size("receipts") > 1))
+    again = raw.where(F.col("source_file").startswith(resend_prefix))
+    matched = again.join(earliest, [again[c].eqNullSafe(earliest[f"o_{c}"]) for c in LINE_FIELDS])
+    others = F.filter("receipts", lambda r: (r["source_file"] != F.col("source_file"))
+                      & (r["received_at"] < F.col("received_at")))
+    delay = F.timestamp_diff("MINUTE", F.col("original.received_at"), F.col("received_at"))
+    return (matched.withColumn("original", F.get(others, F.lit(0))).where(F.col("original").isNotNull())
+            .select("InvoiceNo", "StockCode", "InvoiceDate", "source_file", "received_at",
+                    F.col("original.source_file").alias("original_file"),
+                    F.col("original.received_at").alias("original_received_at"),
+                    delay.cast("long").alias("delay_minutes")))
 
 
 def duplicate_lines(raw: DataFrame) -> DataFrame:

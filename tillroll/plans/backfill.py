@@ -1,0 +1,39 @@
+"""Completing the warehouse with sales that only legacy exports know."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll import schemas
+from tillroll.operators import cleaning
+from tillroll.plans.exports import run_csv_source
+from tillroll.plans.loading import raw_lines, store_cleaned, write_checked_star
+from tillroll.session import run_folder
+from tillroll.sources.tables import Star, line_id, read_table
+
+LINE_COLUMNS = ["StockCode", "Description", "Quantity", "InvoiceDate", "CustomerID", "Country", "TotalPrice", "line_id"]
+
+
+def backfill_star(spark: SparkSession, raw: DataFrame, exported: DataFrame, out: str) -> Star:
+    """The star of the raw lines and of exported sales whose invoice no raw line has.
+
+    ``exported`` holds good rows of legacy exports, read from storage.  They were
+    trimmed when they were written, so the raw lines alone set the bounds, and
+    apply to themselves alone.  An invoice counts as known if any raw line has
+    its number, even one that cleaning drops; a missing number is unknown.
+    Ids come from the stored rows: no two rows share one.
+    """
+    clean = store_cleaned(spark, raw, f"{out}/cleaning").select("*", line_id().alias("line_id"))
+    sales = cleaning.fill_description(cleaning.positive_quantity(cleaning.drop_missing_customer(exported)))
+    only_exported = (sales.select("*", line_id().alias("line_id"))
+                     .join(raw.select("InvoiceNo").distinct(), "InvoiceNo", "left_anti"))
+    lines = clean.select(LINE_COLUMNS).unionByName(only_exported.select(LINE_COLUMNS))
+    return write_checked_star(spark, lines, f"{out}/star")
+
+
+def legacy_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw lines and the legacy exports into one star; returns its sales fact."""
+    out = run_folder(spark, "legacy_backfill")
+    exported = run_csv_source(read_table(spark, folder, "csv_rows", schemas.CSV_ROWS), f"{out}/exports")
+    return backfill_star(spark, raw_lines(spark, folder), exported, out).sales_fact

@@ -1,12 +1,13 @@
-"""Further reports from the same tables: customer retention and cancellations."""
+"""Further reports from the same tables: retention, returns, baskets and the history of dimension values."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators import retention
+from tillroll.operators import baskets, dimensions, history, retention, returns
 from tillroll.operators.star import sales_time_join
-from tillroll.plans.loading import raw_lines
+from tillroll.plans.loading import raw_lines, stored_clean_lines
 from tillroll.sources.tables import read_star
 
 
@@ -24,3 +25,21 @@ def resent_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     return retention.duplicate_lines(raw_lines(spark, folder))
+
+
+def trace_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """The purchases that returned units reverse, so that a return can be charged to the month of sale."""
+    return returns.trace_returns(raw_lines(spark, folder))
+
+
+def basket_rules(spark: SparkSession, folder: str, min_support: float = 0.01) -> DataFrame:
+    """Products, by their current description, that are often on the same invoice."""
+    clean = stored_clean_lines(spark, folder)
+    named = clean.join(dimensions.build_product_dim(clean), F.col("StockCode") == F.col("product_id"))
+    return baskets.basket_rules(named.select(F.col("InvoiceNo").alias("basket"), F.col("description").alias("product")),
+                                min_support)
+
+
+def dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries of customers and descriptions of products over time, for reports as of the time of sale."""
+    return history.dimension_history(stored_clean_lines(spark, folder))

@@ -18,10 +18,6 @@ from tillroll.sources.csv_files import write_csv
 from tillroll.sources.tables import (Star, line_id, read_invoice_lines, read_star, spread,
                                      star_writes, table_path)
 
-BOUNDS_SCHEMA = T.StructType([T.StructField("measure", T.StringType()),
-                              T.StructField("lower", T.DoubleType()),
-                              T.StructField("upper", T.DoubleType())])
-
 
 def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_invoice_lines(spark, table_path(folder, "invoice_lines"))
@@ -36,11 +32,16 @@ def clean_in_memory(spark: SparkSession, folder: str) -> DataFrame:
 def store_cleaned(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     """Clean ``raw``; write the bounds (``bounds``) and lines (``clean_lines``) under ``out``."""
     cleaned, bounds = cleaning.clean_lines(raw, work=spread(raw))
-    spark.createDataFrame(bounds.rows(), BOUNDS_SCHEMA).coalesce(1).write.parquet(f"{out}/bounds")
+    bounds.table(spark).coalesce(1).write.parquet(f"{out}/bounds")
     cleaned.select(*schemas.CLEAN_COLUMNS).write.parquet(f"{out}/clean_lines")
     return spark.read.schema(_clean_schema()).parquet(f"{out}/clean_lines")
 
 
+def stored_clean_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned lines, written once for jobs that read them several times."""
+    return store_cleaned(spark, raw_lines(spark, folder), run_folder(spark, "cleaned"))
+
+
 def run_cleaning(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     """Clean ``raw`` and persist the result under ``out``.
 
@@ -52,7 +53,7 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     the cluster when its scan is narrow.
     """
     cleaned, bounds = cleaning.clean_lines(raw, work=spread(raw))
-    spark.createDataFrame(bounds.rows(), BOUNDS_SCHEMA).coalesce(1).write.parquet(f"{out}/bounds")
+    bounds.table(spark).coalesce(1).write.parquet(f"{out}/bounds")
     lines = cleaned.select(*schemas.CLEAN_COLUMNS)
     run_concurrently(lambda: lines.write.parquet(f"{out}/clean_lines"),
                      lambda: write_csv(lines, f"{out}/clean_csv"))
@@ -79,11 +80,14 @@ def run_star_load(spark: SparkSession, raw: DataFrame, out: str) -> Star:
     checked for one row per key before the star is returned, read back.
     """
     stored = store_cleaned(spark, raw, f"{out}/cleaning")
-    with_ids = spark.read.schema(_clean_schema()).parquet(f"{out}/cleaning/clean_lines") \
-        .select("*", line_id().alias("line_id"))
-    run_concurrently(lambda: write_csv(stored, f"{out}/cleaning/clean_csv"),
-                     *star_writes(dimensions.build_star(with_ids, "line_id"), f"{out}/star"))
-    star = read_star(spark, f"{out}/star")
+    return write_checked_star(spark, stored.select("*", line_id().alias("line_id")), f"{out}/star",
+                              lambda: write_csv(stored, f"{out}/cleaning/clean_csv"))
+
+
+def write_checked_star(spark: SparkSession, lines: DataFrame, out: str, *other_writes) -> Star:
+    """Build the star of cleaned lines with ids, write it beside ``other_writes``, and check its keys."""
+    run_concurrently(*other_writes, *star_writes(dimensions.build_star(lines, "line_id"), out))
+    star = read_star(spark, out)
     dimensions.assert_one_row_per_key(star)
     return star
 
@@ -125,7 +129,7 @@ def _trim_input(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outlier_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.outlier_bounds(_trim_input(spark, folder))
+    return cleaning.outlier_bounds(_trim_input(spark, folder)).table(spark)
 
 
 def approx_outlier_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +138,7 @@ def approx_outlier_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def trim_outliers(spark: SparkSession, folder: str) -> DataFrame:
     lines = _trim_input(spark, folder)
-    return cleaning.trim_outliers(lines, cleaning.collect_bounds(cleaning.outlier_bounds(lines)))
+    return cleaning.trim_outliers(lines, cleaning.outlier_bounds(lines))
 
 
 # Dimensions and their conflicts, from the cleaned lines.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import forecasting as fc
+from tillroll.operators import movement, repurchase
 from tillroll.operators import segmentation as seg
 from tillroll.operators.star import customer_countries, sales_time_join
 from tillroll.operators.star import sales_star_join as star_view
@@ -95,6 +96,17 @@ def segment_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
         "country_name", "customer_id", "recency", "purchase_frequency", "total_spend", "cluster")
 
 
+def segment_movement(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers' segments month by month, under the segmentation of all sales."""
+    dated = dated_sales(spark, folder)
+    return movement.segment_movement(dated, movement.fit_segments(dated))
+
+
+def repurchase_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Who will buy again within 90 days, with a check against the latest 90 days."""
+    return repurchase.repurchase_prediction(dated_sales(spark, folder))
+
+
 # Forecasting
 
 def daily_sales(spark: SparkSession, folder: str) -> DataFrame:

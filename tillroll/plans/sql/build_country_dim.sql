@@ -1,66 +1,2 @@
 -- build_country_dim: reference SQL (DuckDB) over the input tables, used by the tests.
-WITH ruled AS (
-    SELECT InvoiceNo, StockCode, coalesce(Description, 'No Description') AS Description,
-           Quantity, CAST(InvoiceDate AS DATE) AS InvoiceDate, UnitPrice, CustomerID,
-           Country, source_file, received_at
-    FROM invoice_lines
-    WHERE CustomerID IS NOT NULL AND Quantity > 0
-),
-bounds AS (
-    SELECT round(quantile_cont(CAST(Quantity AS DOUBLE), 0.01), 9) AS q_lo,
-           round(quantile_cont(CAST(Quantity AS DOUBLE), 0.99), 9) AS q_hi,
-           round(quantile_cont(CAST(UnitPrice AS DOUBLE), 0.01), 9) AS p_lo,
-           round(quantile_cont(CAST(UnitPrice AS DOUBLE), 0.99), 9) AS p_hi
-    FROM ruled
-),
-clean AS (
-    SELECT r.*, CAST(r.Quantity * r.UnitPrice AS DECIMAL(18,3)) AS TotalPrice
-    FROM ruled r, bounds b
-    WHERE r.Quantity BETWEEN b.q_lo AND b.q_hi AND r.UnitPrice BETWEEN b.p_lo AND b.p_hi
-),
-country_dim_b AS (
-    SELECT CAST(row_number() OVER (ORDER BY Country) AS INTEGER) AS country_id, Country AS country_name
-    FROM (SELECT DISTINCT Country FROM clean WHERE Country IS NOT NULL)
-),
-customer_pick AS (
-    SELECT CustomerID, Country,
-           row_number() OVER (PARTITION BY CustomerID
-                              ORDER BY InvoiceDate DESC NULLS LAST, Country DESC) AS rn
-    FROM clean WHERE Country IS NOT NULL
-),
-customer_dim_b AS (
-    SELECT c.CustomerID AS customer_id, d.country_id
-    FROM (SELECT DISTINCT CustomerID FROM clean) c
-    LEFT JOIN customer_pick p ON p.CustomerID = c.CustomerID AND p.rn = 1
-    LEFT JOIN country_dim_b d ON d.country_name = p.Country
-),
-product_pick AS (
-    SELECT StockCode, Description,
-           row_number() OVER (PARTITION BY StockCode
-                              ORDER BY InvoiceDate DESC NULLS LAST, Description DESC) AS rn
-    FROM clean
-),
-product_dim_b AS (
-    SELECT StockCode AS product_id, Description AS description FROM product_pick WHERE rn = 1
-),
-time_dim_b AS (
-    SELECT CAST(year(InvoiceDate) * 10000 + month(InvoiceDate) * 100 + day(InvoiceDate) AS INTEGER) AS time_key,
-           InvoiceDate AS invoice_date, CAST(year(InvoiceDate) AS INTEGER) AS year,
-           CAST(month(InvoiceDate) AS INTEGER) AS month
-    FROM (SELECT DISTINCT InvoiceDate FROM clean WHERE InvoiceDate IS NOT NULL)
-),
-fact_b AS (
-    SELECT CAST(year(InvoiceDate) * 10000 + month(InvoiceDate) * 100 + day(InvoiceDate) AS INTEGER) AS time_key,
-           CustomerID AS customer_id, StockCode AS product_id, Quantity AS quantity,
-           TotalPrice AS total_price
-    FROM clean
-),
-view_b AS (
-    SELECT f.quantity, f.total_price, t.invoice_date, f.customer_id, co.country_name, p.description
-    FROM fact_b f
-    JOIN time_dim_b t ON f.time_key = t.time_key
-    JOIN customer_dim_b c ON f.customer_id = c.customer_id
-    JOIN country_dim_b co ON c.country_id = co.country_id
-    JOIN product_dim_b p ON f.product_id = p.product_id
-)
-SELECT * FROM country_dim_b
+SELECT * FROM built_country_dim

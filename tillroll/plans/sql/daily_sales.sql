@@ -1,6 +1,2 @@
 -- daily_sales: reference SQL (DuckDB) over the input tables, used by the tests.
-WITH dated AS (
-    SELECT sf.sales_id, sf.customer_id, sf.product_id, sf.quantity, sf.total_price, t.invoice_date
-    FROM sales_fact sf JOIN time_dim t ON sf.time_key = t.time_key
-)
-SELECT invoice_date, CAST(coalesce(sum(total_price), 0) AS DECIMAL(28,3)) AS total_price FROM dated GROUP BY invoice_date
+SELECT invoice_date, CAST(coalesce(sum(total_price), 0) AS DECIMAL(28,3)) AS total_price FROM dated_sales GROUP BY invoice_date

@@ -1,11 +1,2 @@
 -- kpi_customers: reference SQL (DuckDB) over the input tables, used by the tests.
-WITH view AS (
-    SELECT sf.sales_id, sf.quantity, sf.total_price, t.invoice_date, t.year, t.month,
-           c.customer_id, co.country_name, p.description
-    FROM sales_fact sf
-    JOIN time_dim t ON sf.time_key = t.time_key
-    JOIN customer_dim c ON sf.customer_id = c.customer_id
-    JOIN country_dim co ON c.country_id = co.country_id
-    JOIN product_dim p ON sf.product_id = p.product_id
-)
-SELECT count(DISTINCT customer_id) AS customers FROM view
+SELECT count(DISTINCT customer_id) AS customers FROM sales_view

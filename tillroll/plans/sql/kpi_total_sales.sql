@@ -1,14 +1,7 @@
 -- kpi_total_sales: reference SQL (DuckDB) over the input tables, used by the tests.
-WITH view AS (
-    SELECT sf.sales_id, sf.quantity, sf.total_price, t.invoice_date, t.year, t.month,
-           c.customer_id, co.country_name, p.description
-    FROM sales_fact sf
-    JOIN time_dim t ON sf.time_key = t.time_key
-    JOIN customer_dim c ON sf.customer_id = c.customer_id
-    JOIN country_dim co ON c.country_id = co.country_id
-    JOIN product_dim p ON sf.product_id = p.product_id
-),
-total AS (SELECT CAST(coalesce(sum(total_price), 0) AS DECIMAL(28,3)) AS total_sales FROM view)
+WITH total AS (
+SELECT CAST(coalesce(sum(total_price), 0) AS DECIMAL(28,3)) AS total_sales FROM sales_view
+)
 SELECT total_sales,
        CASE WHEN total_sales < 0 THEN '-$' ELSE '$' END
        || format('{:,.2f}', CAST(round(abs(total_sales), 2) AS DECIMAL(28,2))) AS display

@@ -1,12 +1,2 @@
 -- month_index: reference SQL (DuckDB) over the input tables, used by the tests.
-WITH dated AS (
-    SELECT sf.sales_id, sf.customer_id, sf.product_id, sf.quantity, sf.total_price, t.invoice_date
-    FROM sales_fact sf JOIN time_dim t ON sf.time_key = t.time_key
-),
-days AS (
-    SELECT invoice_date, CAST(coalesce(sum(total_price), 0) AS DECIMAL(28,3)) AS total_price FROM dated WHERE invoice_date IS NOT NULL GROUP BY invoice_date
-),
-monthly AS (
-    SELECT strftime(invoice_date, '%Y-%m') AS month, CAST(sum(total_price) AS DOUBLE) AS sales FROM days GROUP BY 1
-)
-SELECT month, sales, CAST(row_number() OVER (ORDER BY month) AS BIGINT) AS month_index FROM monthly ORDER BY month
+SELECT month, sales, CAST(row_number() OVER (ORDER BY month) AS BIGINT) AS month_index FROM revenue_by_month ORDER BY month

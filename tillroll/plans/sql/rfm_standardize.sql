@@ -1,25 +1,12 @@
 -- rfm_standardize: reference SQL (DuckDB) over the input tables, used by the tests.
-WITH dated AS (
-    SELECT sf.sales_id, sf.customer_id, sf.product_id, sf.quantity, sf.total_price, t.invoice_date
-    FROM sales_fact sf JOIN time_dim t ON sf.time_key = t.time_key
-),
-totals AS (
-    SELECT customer_id, CAST(coalesce(sum(total_price), 0) AS DECIMAL(28,3)) AS total_spend,
-           count(sales_id) AS purchase_frequency, max(invoice_date) AS last_purchase_date
-    FROM dated GROUP BY customer_id
-),
-rfm AS (
-    SELECT t.*, CAST(date_diff('day', t.last_purchase_date, m.latest) AS BIGINT) AS recency
-    FROM totals t, (SELECT max(last_purchase_date) AS latest FROM totals) m
-),
-stats AS (
+WITH stats AS (
     SELECT avg(CAST(total_spend AS DOUBLE)) AS ms, stddev_pop(CAST(total_spend AS DOUBLE)) AS ss,
            avg(CAST(purchase_frequency AS DOUBLE)) AS mf, stddev_pop(CAST(purchase_frequency AS DOUBLE)) AS sf,
            avg(CAST(recency AS DOUBLE)) AS mr, stddev_pop(CAST(recency AS DOUBLE)) AS sr
-    FROM rfm
+    FROM features_by_customer
 )
 SELECT customer_id,
        CASE WHEN ss > 0 THEN (CAST(total_spend AS DOUBLE) - ms) / ss ELSE 0.0 END AS spend_z,
        CASE WHEN sf > 0 THEN (CAST(purchase_frequency AS DOUBLE) - mf) / sf ELSE 0.0 END AS frequency_z,
        CASE WHEN sr > 0 THEN (CAST(recency AS DOUBLE) - mr) / sr ELSE 0.0 END AS recency_z
-FROM rfm, stats
+FROM features_by_customer, stats

@@ -1,15 +1,6 @@
 -- sales_rollup_year_month: reference SQL (DuckDB) over the input tables, used by the tests.
-WITH view AS (
-    SELECT sf.sales_id, sf.quantity, sf.total_price, t.invoice_date, t.year, t.month,
-           c.customer_id, co.country_name, p.description
-    FROM sales_fact sf
-    JOIN time_dim t ON sf.time_key = t.time_key
-    JOIN customer_dim c ON sf.customer_id = c.customer_id
-    JOIN country_dim co ON c.country_id = co.country_id
-    JOIN product_dim p ON sf.product_id = p.product_id
-),
-cells AS (
-    SELECT year, month, sum(total_price) AS total_price FROM view
+WITH cells AS (
+    SELECT year, month, sum(total_price) AS total_price FROM sales_view
     WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY year, month
 )
 SELECT 'month' AS level, year, month, CAST(coalesce(total_price, 0) AS DECIMAL(28,3)) AS total_price FROM cells

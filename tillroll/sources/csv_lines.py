@@ -23,7 +23,7 @@ EXPORT_FIELDS = CSV_EXPORT_HEADER.split(",")
 # Possessive, so that long fields take no stack.
 _FIELD = '"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 _LINE = f"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
-_FIELDS = f"(?:^|,)({_FIELD})"
+_NEXT_FIELD = f",({_FIELD})"
 _INTEGER = r"^-?[0-9]+$"
 _DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -37,7 +37,8 @@ def _unquote(f: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """The line's fields, unquoted; an empty field becomes null."""
-    raw = F.regexp_extract_all(text, F.lit(_FIELDS), 1)
+    # With a comma before the first field too, an empty one is found like any other.
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_NEXT_FIELD), 1)
     return F.transform(raw, lambda f: F.nullif(_unquote(f), F.lit("")))
 
 
