@@ -5,7 +5,7 @@ from collections import Counter
 from decimal import Decimal
 
 from tillroll import schemas
-from tillroll.plans.backfill import backfill_star
+from tillroll.plans.mending import backfill_star
 from tillroll.plans.exports import run_csv_source
 from tillroll.session import run_folder
 

@@ -124,7 +124,7 @@ def outlier_bounds(lines: DataFrame, measures=TRIM_MEASURES, lower: float = 0.01
     return percentile_bounds(measured_values(lines, measures).withColumn("n", F.lit(1)), measures, lower, upper)
 
 
-def _literal_bound(value: float, dtype: T.DataType, side: str):
+def literal_bound(value: float, dtype: T.DataType, side: str):
     """The tightest literal of the column's own type equivalent to ``value``.
 
     ``x >= 1.07`` on an integer column is ``x >= 2``; on ``decimal(12,3)``
@@ -153,8 +153,8 @@ def within_bounds(lines: DataFrame, bounds: Bounds) -> Column:
             cond = cond & F.lit(False)
             continue
         c = F.col(measure)
-        cond = cond & (c >= _literal_bound(lo, types[measure], "lower")) \
-                    & (c <= _literal_bound(hi, types[measure], "upper"))
+        cond = cond & (c >= literal_bound(lo, types[measure], "lower")) \
+                    & (c <= literal_bound(hi, types[measure], "upper"))
     return cond
 
 

@@ -4,8 +4,8 @@ The values' range is cut into slices, and each slice is reduced to its number
 of values, its smallest and its greatest.  Only the slices that hold a wanted
 rank are cut again, between their own smallest and greatest value, until those
 are equal.  So no task and no driver ever holds the distinct values: every pass
-is one map-side combined aggregation to a few thousand rows.  Whole numbers and
-prices take two passes.
+is one map-side combined aggregation to some thousand rows.  For whole numbers
+and everyday prices one pass is enough.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: The first cut takes this many slices for each doubling of the value, as its range is not known yet.
-SLICES_PER_DOUBLING = 32
+SLICES_PER_DOUBLING = 1024
 #: Later cuts take so many slices of equal width.
 SLICES = 1024
 

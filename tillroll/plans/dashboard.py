@@ -56,13 +56,13 @@ def run_dashboard(spark: SparkSession, folder: str, filters: SalesFilter, out: s
     ``headline`` (total sales, customers, products), ``country_options`` and
     ``product_options`` (the cascading filter choices), ``top_products``,
     ``country_share``, ``monthly_sales`` and the CSV ``export`` of the
-    filtered rows.  The filtered view is cached while the outputs are
-    computed: the export reads it first (filling the cache), then the
-    aggregates run as concurrent jobs over it.  Returns the headline row.
+    filtered rows.  The star is joined once, for the date range that all
+    outputs share, and cached while they are computed: the export reads it
+    first (filling the cache), then the aggregates run as concurrent jobs over
+    it.  Returns the headline row.
     """
-    star = read_star(spark, folder)
-    view = reporting.filtered_sales(star, filters).persist()
-    dated = star_ops.sales_star_join(star, filters.start_date, filters.end_date)
+    dated = star_ops.cached_sales_view(read_star(spark, folder), filters.start_date, filters.end_date)
+    view = reporting.filter_sales(dated, filters)
     try:
         export_filtered_csv(view, f"{out}/export")
         outputs = {
@@ -77,7 +77,7 @@ def run_dashboard(spark: SparkSession, folder: str, filters: SalesFilter, out: s
         run_concurrently(*[lambda df=df, name=name: df.coalesce(1).write.parquet(f"{out}/{name}")
                            for name, df in outputs.items()])
     finally:
-        view.unpersist()
+        dated.unpersist()
     return spark.read.parquet(f"{out}/headline")
 
 

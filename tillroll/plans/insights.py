@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import baskets, dimensions, history, retention, returns
+from tillroll.operators import baskets, dimensions, history, restatements, retention, returns
 from tillroll.operators.star import sales_time_join
 from tillroll.plans.loading import raw_lines, stored_clean_lines
 from tillroll.sources.tables import read_star
@@ -35,11 +35,17 @@ def trace_returns(spark: SparkSession, folder: str) -> DataFrame:
 def basket_rules(spark: SparkSession, folder: str, min_support: float = 0.01) -> DataFrame:
     """Products, by their current description, that are often on the same invoice."""
     clean = stored_clean_lines(spark, folder)
-    named = clean.join(dimensions.build_product_dim(clean), F.col("StockCode") == F.col("product_id"))
-    return baskets.basket_rules(named.select(F.col("InvoiceNo").alias("basket"), F.col("description").alias("product")),
-                                min_support)
+    names = dimensions.build_product_dim(clean).select(F.col("product_id").alias("StockCode"),
+                                                       F.col("description").alias("product"))
+    sold = clean.select(F.col("InvoiceNo").alias("basket"), "StockCode").join(names, "StockCode")
+    return baskets.basket_rules(sold, min_support)
 
 
 def dimension_history(spark: SparkSession, folder: str) -> DataFrame:
     """Countries of customers and descriptions of products over time, for reports as of the time of sale."""
     return history.dimension_history(stored_clean_lines(spark, folder))
+
+
+def sales_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """What each monthly report said about every month of sale, and how that changed since the report before."""
+    return restatements.sales_restatements(raw_lines(spark, folder))

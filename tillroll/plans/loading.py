@@ -99,7 +99,8 @@ def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def built_star(spark: SparkSession, folder: str) -> Star:
-    return run_star_load(spark, raw_lines(spark, folder), run_folder(spark, "star"))
+    """The star of the raw lines for reports that read it once: cleaned and stored, the tables left lazy."""
+    return dimensions.build_star(stored_clean_lines(spark, folder).select("*", line_id().alias("line_id")))
 
 
 # Single cleaning steps over the raw lines.

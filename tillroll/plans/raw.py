@@ -1,8 +1,7 @@
 """Dashboard and RFM figures straight from raw invoice lines.
 
-These jobs clean the raw lines, load the star (written under a fresh run
-folder in the shared checkpoint root), and then run the ordinary star
-reports on the stored tables.
+These jobs clean the raw lines, store them once under a fresh run folder, and
+run the ordinary reports on the star built from them.
 """
 
 from __future__ import annotations
