@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import month_label
 from tillroll.operators import cleaning
 from tillroll.operators.quantiles import exact_percentiles
+from tillroll.session import ensure_checkpoint_dir
 
 
 def _months(first: dt.datetime, last: dt.datetime) -> list[str]:
@@ -30,9 +31,10 @@ def sales_restatements(raw: DataFrame, lower: float = 0.01, upper: float = 0.99)
     knows, with zeros where nothing is left.  Lines without a date of sale count
     for the bounds only.
     """
+    ensure_checkpoint_dir(raw.sparkSession)
     ruled = cleaning.row_rules(raw)
     sums = (ruled.groupBy(month_label("received_at").alias("received"), month_label("InvoiceDate").alias("month"),
-                          "Quantity", "UnitPrice").agg(F.count(F.lit(1)).alias("n")).persist())
+                          "Quantity", "UnitPrice").agg(F.count(F.lit(1)).alias("n")).checkpoint())
     span = raw.agg(F.min("received_at"), F.max("received_at")).first()
     reports = _months(*span) if span[0] else []
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import forecasting as fc
-from tillroll.operators import movement, repurchase
+from tillroll.operators import demand, movement, repurchase
 from tillroll.operators import segmentation as seg
 from tillroll.operators.star import customer_countries, sales_time_join
 from tillroll.operators.star import sales_star_join as star_view
@@ -109,6 +109,11 @@ def repurchase_prediction(spark: SparkSession, folder: str) -> DataFrame:
 
 # Forecasting
 
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units of every product for the next three months, with a low and a high estimate."""
+    return demand.product_demand_forecast(dated_sales(spark, folder))
+
+
 def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     return fc.daily_sales(dated_sales(spark, folder))
 
