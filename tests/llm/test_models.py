@@ -83,3 +83,19 @@ def test_offending_sentence_is_located(spark):
     assert all(found[i].score < 0.5 and found[i].sentences == [] for i in (2, 3, 4))
     blank = train_toxicity_model(docs, labels.limit(0))
     assert all(r.toxicity.score < 0.5 for r in score_toxicity(odd, blank).collect())
+
+
+def test_length_alone_is_not_toxic(spark):
+    """Texts are made up.  One insult in a very long text still tells; harmless sentences add nothing."""
+    rows = [(i, f"A calm start {i}. Such a {'nitwit' if i % 4 == 0 else 'person'}! The end.") for i in range(240)]
+    rows += [(1000 + i, "A calm start. " * 3000 + ("Such a nitwit!" if i % 2 else "")) for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.select("doc_id", F.col("text").contains("nitwit").cast("int").alias("toxic"))
+    model = train_toxicity_model(docs, labels)
+    unknown = " ".join(f"Word{i} follows{i * 7} other{i * 13} ones." for i in range(10_000))
+    texts = [(1, unknown), (2, unknown + " Such a nitwit!"), (3, "Such a nitwit!"), (4, "Such a nitwit! Fine. What a nitwit.")]
+    found = {r.doc_id: r.toxicity for r in score_toxicity(spark.createDataFrame(texts, "doc_id long, text string"), model).collect()}
+    assert found[1].score < 0.01
+    assert found[2].score == pytest.approx(found[3].score, abs=0.01) and found[3].score > 0.5
+    harmless = [1 - s.score for s in found[4].sentences]
+    assert len(harmless) == 2 and found[4].score == pytest.approx(1 - harmless[0] * harmless[1])

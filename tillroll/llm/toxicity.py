@@ -2,8 +2,9 @@
 
 Multiple-instance learning: a document is a bag of sentences.  A logistic
 model scores each sentence from its words and their first bytes, and a
-document is toxic unless all of its sentences are harmless (noisy-or).  Only
-documents are labelled; the likelihood of their labels passes the blame to the
+document is toxic unless all of its sentences are harmless (noisy-or).  A
+sentence without any telling word is harmless for certain, so a text doesn't get
+more toxic by its length alone.  Only documents are labelled; the likelihood of their labels passes the blame to the
 sentences that explain it, so the same scores locate the offending sentences.
 """
 
@@ -16,12 +17,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.sentences import Words, affix_features, bounded_sample, groups, read_words
+from tillroll.llm.sentences import Words, affix_features, groups, read_words
 
-BITS = 20
+#: Features are told apart by this many bits of their hash, and counted in buckets by the last few.
+BITS = 40
+BUCKETS = 1 << 20
 PREFIXES = (4, 5)
 SAMPLE_DOCS = 8_000
-SAMPLE_CHARS = 20_000
+SAMPLE_CHARS = 50_000_000
 #: To get a weight, a feature has to occur in this many sampled documents,
 #: and this many times as often in toxic documents as in all.
 MIN_DOCS = 3
@@ -35,23 +38,29 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 
 
 class SentenceModel:
-    """A weight per hashed feature, and the score of a sentence without any of them."""
+    """The hashes of telling features in order, their weights, and the bias of sentences that have any."""
 
     def __init__(self) -> None:
-        self.weights = np.zeros(1 << BITS, dtype=np.float32)
+        self.features = np.zeros(0, dtype=np.int64)
+        self.weights = np.zeros(0)
         self.bias = -9.0
 
     def sentence_scores(self, words: Words) -> np.ndarray:
         """Probability that each sentence with a word is toxic."""
         if not len(words.sentence):
             return np.zeros(0)
-        speak = self.weights[affix_features(words, PREFIXES, (), BITS)].sum(axis=1)
-        return _sigmoid(self.bias + np.bincount(words.sentence, speak))
+        if not len(self.features):
+            return np.zeros(words.sentence[-1] + 1)
+        features = affix_features(words, PREFIXES, (), BITS)
+        at = np.minimum(np.searchsorted(self.features, features), len(self.features) - 1)
+        speak = np.where(self.features[at] == features, self.weights[at], 0.0).sum(axis=1)
+        evidence = np.bincount(words.sentence, speak)
+        return np.where(evidence > 0, _sigmoid(self.bias + evidence), 0.0)
 
     def train(self, texts: list[str], toxic: np.ndarray, epochs: int = 150, rate: float = 0.3) -> None:
         """Fit by AdaGrad on the likelihood of the documents' labels."""
         parts, sentence_doc = [], []
-        seen, seen_toxic = np.zeros(1 << BITS), np.zeros(1 << BITS)
+        seen, seen_toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
         done = sentences = 0
         for group in groups(texts):
             words = read_words(group)
@@ -61,19 +70,20 @@ class SentenceModel:
                 owner[words.sentence] = words.text + done
                 cells = np.unique(words.sentence[:, None] << BITS | features)
                 where, feature = cells >> BITS, cells & ((1 << BITS) - 1)
-                in_docs = np.unique(owner[where] << BITS | feature)
-                seen += np.bincount(in_docs & ((1 << BITS) - 1), minlength=1 << BITS)
-                seen_toxic += np.bincount(in_docs & ((1 << BITS) - 1), toxic[in_docs >> BITS], 1 << BITS)
-                parts.append(((where + sentences).astype(np.int32), feature.astype(np.int32)))
+                in_docs = np.unique(owner[where] * BUCKETS + feature % BUCKETS)
+                seen += np.bincount(in_docs % BUCKETS, minlength=BUCKETS)
+                seen_toxic += np.bincount(in_docs % BUCKETS, toxic[in_docs // BUCKETS], BUCKETS)
+                parts.append(((where + sentences).astype(np.int32), feature))
                 sentence_doc.append(owner)
                 sentences += len(owner)
             done += len(group)
         if not parts:
             return
         used = (seen >= MIN_DOCS) & (seen_toxic >= MIN_LIFT * toxic.mean() * seen)
-        where = np.concatenate([w[used[f]] for w, f in parts])
-        feature = np.concatenate([f[used[f]] for _, f in parts])
-        docs = np.concatenate(sentence_doc)
+        where = np.concatenate([w[used[f % BUCKETS]] for w, f in parts])
+        feature = np.concatenate([f[used[f % BUCKETS]] for _, f in parts])
+        told, where = np.unique(where, return_inverse=True)  # other sentences are harmless for certain
+        docs = np.concatenate(sentence_doc)[told]
         names, feature = np.unique(feature, return_inverse=True)
         weights, squares = np.zeros(len(names)), np.full(len(names), 1e-2)
         bias, bias_squares = -6.0, 1e-2
@@ -87,21 +97,26 @@ class SentenceModel:
             weights = np.maximum(0, weights + rate * (step - SPARSITY) / np.sqrt(squares))
             bias_squares += error.sum() ** 2
             bias += rate * error.sum() / np.sqrt(bias_squares)
-        self.weights[names] = weights
+        self.features, self.weights = names[weights > 0], weights[weights > 0]
         self.bias = float(bias)
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         label_col: str = "toxic", sample_docs: int = SAMPLE_DOCS) -> SentenceModel:
-    """Fit a model to at most ``sample_docs`` labelled documents, drawn by hash.
+                         label_col: str = "toxic", sample_docs: int = SAMPLE_DOCS,
+                         sample_chars: int = SAMPLE_CHARS) -> SentenceModel:
+    """Fit a model to a sample of about ``sample_docs`` labelled documents, drawn by hash of their id.
 
-    Documents beyond ``SAMPLE_CHARS`` characters are not sampled, which bounds
-    the sample's size.  Rows without a text or label are ignored; without any
-    toxic or any harmless one every text scores near 0.
+    If these hold more than ``sample_chars`` characters, fewer are drawn; each
+    document has the same chance, however long it is.  Rows without a text or
+    label are ignored; without any toxic or any harmless one every text scores 0.
     """
-    known = bounded_sample(labels.where(F.col(label_col).isNotNull()).select(id_col, label_col), id_col, sample_docs)
-    sample = (docs.select(id_col, text_col).where(F.length(text_col) <= SAMPLE_CHARS)
-              .join(F.broadcast(known), id_col).orderBy(id_col).toPandas())  # at most sample_docs rows
+    draw = F.pmod(F.xxhash64(id_col), F.lit(1_000_000))
+    known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(id_col, label_col)
+    share = 1_000_000 * sample_docs / max(sample_docs, known.count())
+    drawn = docs.select(id_col, text_col).where((draw < share) & F.col(text_col).isNotNull()).join(
+        F.broadcast(known.where(draw < share)), id_col)  # about sample_docs rows
+    chars = drawn.agg(F.sum(F.length(text_col))).first()[0] or 0
+    sample = drawn.where(draw < share * sample_chars / max(sample_chars, chars)).orderBy(id_col).toPandas()
     model = SentenceModel()
     toxic = sample[label_col].to_numpy()
     if len(set(toxic.tolist())) > 1:
