@@ -18,8 +18,10 @@ from __future__ import annotations
 import base64
 import os
 import re
+import struct
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -39,8 +41,9 @@ _STRETCH = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _CUT = re.compile(rf"(?<=[^{_SPACE}]) ")
 
 PART_CHARS = 1_000_000
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 REMEMBERED_CHARS = 64
+SHORT_PIECE = 1_000
 
 
 def read_ranks(definition: bytes) -> dict[bytes, int]:
@@ -64,65 +67,73 @@ class BytePairEncoder:
         for token, rank in ranks.items():
             self.automaton.add_word(token[::-1].decode("latin-1"), rank)
         self.automaton.make_automaton()
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.neighbours: dict[int, bool] = {}
         self.prefixes: dict[int, int] = {}
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         if not self.by_space:
-            return self._pack(self.pieces.finditer(text))
+            return b"".join(self._of_piece(m[0]) for m in self.pieces.finditer(text))
         return b"".join(map(self._encode_part, _parts(text)))
 
     def _encode_part(self, text: str) -> bytes:
-        known = self.known
         stretches = _STRETCH.findall(text)
-        try:
-            return b"".join(map(known.__getitem__, stretches))
-        except KeyError:
-            if len(known) > REMEMBERED:
-                known.clear()
-        out = []
-        for stretch in stretches:
-            ids = known.get(stretch)
-            if ids is None:
-                ids = self._pack(self.pieces.finditer(stretch))
-                if len(stretch) <= REMEMBERED_CHARS:
-                    known[stretch] = ids
-            out.append(ids)
-        return b"".join(out)
-
-    def _pack(self, pieces: Iterator[regex.Match]) -> bytes:
-        ids: list[int] = []
-        for piece in pieces:
-            raw = piece[0].encode("utf-8")
-            whole = self.ranks.get(raw)
-            ids.extend(self._tokens_of(raw) if whole is None else (whole,))
-        return np.array(ids, dtype="<u4").tobytes()
+        return b"".join([self.known.get(s) or self._of_stretch(s) for s in stretches])
+
+    def _of_stretch(self, stretch: str) -> bytes:
+        ids = b"".join([self.known.get(piece) or self._of_piece(piece) for piece in self.pieces.findall(stretch)])
+        if len(stretch) <= REMEMBERED_CHARS:
+            self.known[stretch] = ids
+        return ids
+
+    def _of_piece(self, piece: str) -> bytes:
+        raw = piece.encode("utf-8")
+        whole = self.ranks.get(raw)
+        found = self._tokens_of(raw) if whole is None else (whole,)
+        ids = struct.pack(f"<{len(found)}I", *found)
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        if len(piece) <= REMEMBERED_CHARS:
+            self.known[piece] = ids
+        return ids
 
     def _tokens_of(self, raw: bytes) -> array:
-        size = len(raw)
-        longest = array("q", [-1]) * size
-        for end, token in self.automaton.iter(raw[::-1].decode("latin-1")):
-            start = size - 1 - end
-            if longest[start] < 0:  # of tokens starting here, the longest is reported first
-                longest[start] = token
-        dead = bytearray(size + 1)
+        size, tokens, neighbours = len(raw), self.tokens, self.neighbours
+        longest = self._longest_tokens(raw)
+        dead: set[int] = set()
         path = array("q")
-        at, token = 0, longest[0]
-        while at < size:
-            while token >= 0 and (dead[at + len(self.tokens[token])]
-                                  or path and not self._may_follow(path[-1], token)):
+        at, last, token = 0, -1, longest[size - 1]
+        while True:
+            while token >= 0:
+                end = at + len(tokens[token])
+                if end not in dead:
+                    if last < 0:
+                        break
+                    fits = neighbours.get(last << 32 | token)
+                    if self._may_follow(last, token) if fits is None else fits:
+                        break
                 token = self._shorter(token)
             if token >= 0:
                 path.append(token)
-                at += len(self.tokens[token])
-                token = longest[at] if at < size else -1
+                if end == size:
+                    return path
+                at, last, token = end, token, longest[size - 1 - end]
             else:
-                dead[at] = 1
-                token = path.pop()
-                at -= len(self.tokens[token])
-                token = self._shorter(token)
-        return path
+                dead.add(at)
+                last = path.pop()
+                at -= len(tokens[last])
+                token, last = self._shorter(last), path[-1] if path else -1
+
+    def _longest_tokens(self, raw: bytes) -> dict[int, int] | array:
+        """The longest token starting at each byte, by the byte's distance from the end."""
+        found = self.automaton.iter(raw[::-1].decode("latin-1"))
+        if len(raw) <= SHORT_PIECE:
+            return dict(reversed(list(found)))  # of tokens starting at one byte, the longest is reported first
+        longest = array("q", [-1]) * len(raw)
+        for end, token in found:
+            if longest[end] < 0:
+                longest[end] = token
+        return longest
 
     def _shorter(self, token: int) -> int:
         """The longest token that ``token`` starts with, other than itself; -1 if there is none."""
@@ -133,14 +144,19 @@ class BytePairEncoder:
         return found
 
     def _may_follow(self, left: int, right: int) -> bool:
-        if (found := self.neighbours.get((left, right))) is None:
-            if len(self.neighbours) > REMEMBERED:
-                self.neighbours.clear()
-            pair = [self.tokens[left], self.tokens[right]]
-            found = self.neighbours[left, right] = merge_bytes(b"".join(pair), self.ranks) == pair
+        if len(self.neighbours) > REMEMBERED:
+            self.neighbours.clear()
+        pair = [self.tokens[left], self.tokens[right]]
+        found = self.neighbours[left << 32 | right] = merge_bytes(b"".join(pair), self.ranks) == pair
         return found
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: bytes, pattern: str) -> BytePairEncoder:
+    """The encoder of a rank file; a Python worker keeps it, with all it remembers, from task to task."""
+    return BytePairEncoder(read_ranks(definition), pattern)
+
+
 def merge_bytes(raw: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     """Join the neighbours of lowest rank, the leftmost first, until none are left to join."""
     parts = [raw[i:i + 1] for i in range(len(raw))]
@@ -177,7 +193,7 @@ def with_token_ids(docs: DataFrame, ranks_path: str, text_col: str = "text", pat
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = BytePairEncoder(read_ranks(definition.value), pattern)
+        encoder = _encoder(definition.value, pattern)
         for texts in batches:
             yield texts.map(encoder.encode)
 
