@@ -28,6 +28,15 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_go_only_if_they_say_something_again(spark):
+    notice, sentence = "All rights reserved.", "今日は天気がとても良いです。"
+    docs = corpus(spark, [f"{notice}\nNo.\n{sentence}", f"{notice.upper()}\nNo.\nAll rights granted.", f"{sentence}\nNo.",
+                          "\n".join([notice, "see below"] * 20_000)])
+    rows = {r.doc_id: (r.n_removed, r.text) for r in remove_repeated_lines(docs.drop("id")).collect()}
+    assert rows[0][0] == 0 and rows[1] == (1, "No.\nAll rights granted.") and rows[2] == (1, "No.")
+    assert rows[3] == (20_000, "\n".join(["see below"] * 20_000))
+
+
 @pytest.mark.parametrize("n_words, n_changed", [(5, 1), (8, 1), (11, 1), (12, 1), (14, 1), (30, 1), (30, 3), (60, 1), (60, 6), (150, 1), (150, 15)])
 def test_lines_within_the_edit_limit_meet(n_words, n_changed):
     rnd = random.Random(n_words)

@@ -67,7 +67,7 @@ def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     """
     if not len(starts):
         return np.zeros(0, dtype=np.uint64)
-    if len(raw) <= BLOCK:
+    if len(raw) <= BLOCK // 2:
         return _block_hashes(raw, starts, ends)
     out = np.zeros(len(starts), dtype=np.uint64)
     wide = ends - starts > BLOCK // 2
