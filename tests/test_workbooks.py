@@ -45,3 +45,13 @@ def test_two_workbooks_become_raw_lines(spark):
     assert rows[("2002", "C")]["InvoiceDate"] == dt.datetime(2024, 1, 6, 6, 0)
     assert rows[("2002", "C")]["source_file"] == "store_b.xlsx"
     assert rows[("2002", "C")]["Description"] == "Crème brûlée"
+
+
+def test_cells_of_the_wrong_type_are_reported(spark):
+    folder = tempfile.mkdtemp(prefix="workbooks-", dir="/tmp")
+    # Made-up store lines with a quantity and a date that nobody can read.
+    write_workbook(f"{folder}/store_c.xlsx", [[HEADER, ["1", "A", "mug", "two", "soon", 1.5, 7, "UK"],
+                                               ["2", "A", "mug", 2, 45296, 1.5, None, "UK"]]])
+    rows = {r["InvoiceNo"]: r for r in read_workbooks(spark, folder, report_unread=True).collect()}
+    assert rows["1"]["unread_cells"] == ["Quantity: two", "InvoiceDate: soon"]
+    assert rows["1"]["Quantity"] is None and rows["2"]["unread_cells"] == []

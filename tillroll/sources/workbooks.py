@@ -37,8 +37,11 @@ def _kind(dtype: T.DataType) -> str:
     raise TypeError(f"unsupported workbook column type {dtype}")
 
 
-def _decoder(columns: list[tuple[str, str, int]], batch_rows: int = 10000):
-    """Build the ``mapInPandas`` function for the given ``(name, kind, scale)`` columns."""
+UNREAD = "unread_cells"
+
+
+def _decoder(columns: list[tuple[str, str, int]], names: list[str], batch_rows: int = 10000):
+    """Build the ``mapInPandas`` function that types ``(name, kind, scale)`` columns and returns ``names``."""
 
     def decode(batches):
         import datetime as dt
@@ -55,7 +58,6 @@ def _decoder(columns: list[tuple[str, str, int]], batch_rows: int = 10000):
         rel_ns = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
         pkg_rel = "{http://schemas.openxmlformats.org/package/2006/relationships}"
         epoch = dt.datetime(1899, 12, 30)
-        names = [c[0] for c in columns]
 
         def text_of(node):
             return "".join(t.text or "" for t in node.iter(f"{main}t"))
@@ -162,10 +164,14 @@ def _decoder(columns: list[tuple[str, str, int]], batch_rows: int = 10000):
                 for header, cells in rows_of(bytes(content)):
                     if not any(v not in (None, "") for v in cells.values()):
                         continue
-                    row = {}
+                    row, unread = {}, []
                     for name, kind, scale in columns:
-                        i = header.get(name)
-                        row[name] = typed(cells.get(i), kind, scale) if i is not None else None
+                        value = cells.get(header.get(name))
+                        row[name] = typed(value, kind, scale)
+                        if row[name] is None and value not in (None, ""):
+                            unread.append(f"{name}: {value}")
+                    if UNREAD in names:
+                        row[UNREAD] = unread
                     if row.get("source_file") is None and "source_file" in names:
                         row["source_file"] = file_name
                     if row.get("received_at") is None and "received_at" in names:
@@ -180,11 +186,18 @@ def _decoder(columns: list[tuple[str, str, int]], batch_rows: int = 10000):
     return decode
 
 
-def read_workbooks(spark: SparkSession, path: str,
-                   schema: T.StructType = schemas.RAW_LINES) -> DataFrame:
-    """Raw lines of every ``*.xlsx`` workbook under ``path``, in ``schema``."""
+def read_workbooks(spark: SparkSession, path: str, schema: T.StructType = schemas.RAW_LINES,
+                   report_unread: bool = False) -> DataFrame:
+    """Raw lines of every ``*.xlsx`` workbook under ``path``, in ``schema``.
+
+    A cell that doesn't fit its column's type reads as null.  With
+    ``report_unread`` an extra column ``unread_cells`` lists those of each line
+    as ``column: value``, so that they can be counted or sent back.
+    """
     columns = [(f.name, _kind(f.dataType), getattr(f.dataType, "scale", 0)) for f in schema.fields]
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(path)
              .select("path", "modificationTime", "content"))
-    return files.mapInPandas(_decoder(columns), schema)
+    if report_unread:
+        schema = T.StructType([*schema.fields, T.StructField(UNREAD, T.ArrayType(T.StringType()))])
+    return files.mapInPandas(_decoder(columns, schema.names), schema)
