@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import forecasting as fc
-from tillroll.operators import demand, movement, repurchase
+from tillroll.operators import demand, movement, recommendations, repurchase
 from tillroll.operators import segmentation as seg
 from tillroll.operators.star import customer_countries, sales_time_join
 from tillroll.operators.star import sales_star_join as star_view
@@ -107,6 +107,11 @@ def repurchase_prediction(spark: SparkSession, folder: str) -> DataFrame:
     return repurchase.repurchase_prediction(dated_sales(spark, folder))
 
 
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products for each customer that it hasn't bought yet, with a check against the latest 90 days."""
+    return recommendations.recommend_products(dated_sales(spark, folder))
+
+
 # Forecasting
 
 def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
