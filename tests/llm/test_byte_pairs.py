@@ -8,6 +8,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tillroll.llm.byte_pairs import (PATTERN, BytePairEncoder, read_ranks, token_id_digests, with_decoded_bytes,
                                      with_token_ids)
@@ -69,6 +70,9 @@ def test_odd_rows_round_trip(spark, ranks_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids string")
     out = with_decoded_bytes(with_token_ids(docs, ranks_path), ranks_path).collect()
     assert sorted(bytes(r.decoded).decode() for r in out) == ["", "", "Grüße  an\nalle", "Grüße  an\nalle"]
+    both = with_token_ids(docs.withColumn("decoded", F.lit(1)), ranks_path, decode=True)
+    assert both.columns == ["doc_id", "text", "token_ids", "decoded"]
+    assert sorted(bytes(r.decoded).decode() for r in both.collect()) == ["", "", "Grüße  an\nalle", "Grüße  an\nalle"]
     empty = with_decoded_bytes(with_token_ids(docs.limit(0), ranks_path), ranks_path)
     assert empty.collect() == []
 

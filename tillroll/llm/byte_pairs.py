@@ -41,9 +41,10 @@ _STRETCH = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _CUT = re.compile(rf"(?<=[^{_SPACE}]) ")
 
 PART_CHARS = 1_000_000
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 REMEMBERED_CHARS = 64
 SHORT_PIECE = 1_000
+SLICE_ROWS = 500
 
 
 def read_ranks(definition: bytes) -> dict[bytes, int]:
@@ -183,21 +184,38 @@ def _shared_file(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
-def with_token_ids(docs: DataFrame, ranks_path: str, text_col: str = "text", pattern: str = PATTERN) -> DataFrame:
+def _decode(tokens: dict[int, bytes], ids: bytes) -> bytes:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+def _slices(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """A few rows at a time, so that a worker holds the results of few texts."""
+    for rows in batches:
+        for start in range(0, len(rows), SLICE_ROWS):
+            yield rows.iloc[start:start + SLICE_ROWS]
+
+
+def with_token_ids(docs: DataFrame, ranks_path: str, text_col: str = "text", pattern: str = PATTERN,
+                   decode: bool = False) -> DataFrame:
     """Add ``token_ids``: the ids of each whole text as little-endian unsigned 32-bit integers.
 
     No special tokens are added or recognised.  Null and empty texts give empty
-    ids.  A column named ``token_ids`` is replaced; repeated rows stay.
+    ids.  With ``decode``, ``decoded`` holds the bytes that the ids stand for, from
+    the same pass.  Columns of these names are replaced; repeated rows stay.
     """
     definition = _shared_file(docs.sparkSession, ranks_path)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("token_ids binary, decoded binary")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(definition.value, pattern)
-        for texts in batches:
-            yield texts.map(encoder.encode)
+        for texts in _slices(batches):
+            ids = [encoder.encode(text) for text in texts]
+            yield pd.DataFrame({"token_ids": ids, "decoded": [_decode(encoder.tokens, i) if decode else None for i in ids]})
 
-    return docs.withColumn("token_ids", encode(F.coalesce(F.col(text_col), F.lit(""))))
+    found = docs.withColumn("token_ids", encode(F.coalesce(F.col(text_col), F.lit(""))))
+    if decode:
+        found = found.withColumn("decoded", F.col("token_ids.decoded"))
+    return found.withColumn("token_ids", F.col("token_ids.token_ids"))
 
 
 def with_decoded_bytes(encoded: DataFrame, ranks_path: str, ids_col: str = "token_ids") -> DataFrame:
@@ -210,8 +228,8 @@ def with_decoded_bytes(encoded: DataFrame, ranks_path: str, ids_col: str = "toke
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokens = {rank: token for token, rank in read_ranks(definition.value).items()}
-        for packed in batches:
-            yield packed.map(lambda ids: b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())))
+        for packed in _slices(batches):
+            yield packed.map(lambda ids: _decode(tokens, ids))
 
     return encoded.withColumn("decoded", decode(F.coalesce(F.col(ids_col), F.lit(b""))))
 
@@ -224,6 +242,6 @@ def token_id_digests(spark: SparkSession, folder: str, ranks_path: str | None =
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return with_decoded_bytes(with_token_ids(docs, path), path).select(
+    return with_token_ids(docs, path, decode=True).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
