@@ -6,8 +6,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.llm.wordhash import span_hashes, word_spans
 
@@ -68,12 +66,3 @@ def groups(texts, chars: int = GROUP_CHARS) -> Iterator[list[str]]:
             group, size = [], 0
     if group:
         yield group
-
-
-def bounded_sample(rows: DataFrame, id_col: str, most: int) -> DataFrame:
-    """At most ``most`` rows, drawn by a hash of their id and so the same in every run."""
-    total = rows.count()
-    if total <= most:
-        return rows
-    share = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(1_000_000 * most / total) + 1
-    return rows.where(share).limit(most)
