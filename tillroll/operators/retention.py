@@ -106,10 +106,11 @@ def duplicate_lines(raw: DataFrame) -> DataFrame:
 
     One row per distinct repeated line (nulls compare equal) with ``copies``,
     the number of times it arrived.  The cleaning keeps such repeats; this
-    report shows where they come from.  A plain grouped count, combined
-    map-side before the shuffle.
+    report shows where they come from.  Nearly all lines are distinct, so they are
+    dealt out before counting: a task then holds the lines of one partition, not
+    all of a large file's.
     """
     columns = raw.columns
-    return (raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    return (raw.repartition(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
                .where(F.col("copies") > 1)
                .select(*columns, "copies"))
