@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Names are sent to all tasks up to this many spellings of a kind (about 100 MB); beyond, lines are shuffled by spelling.
+BROADCAST_SPELLINGS = 1_000_000
 _SPACE = r"\p{IsWhite_Space}+"
 
 
@@ -29,8 +31,14 @@ def names_by_spelling(clean: DataFrame) -> DataFrame:
 
 
 def with_unified_names(clean: DataFrame, names: DataFrame) -> DataFrame:
-    """Cleaned lines with every country and description replaced by its name."""
+    """Cleaned lines with every country and description replaced by its name.
+
+    Most lines have the same few countries, so shuffling by country would put
+    them all in one task.
+    """
     for kind, column in (("country", "Country"), ("product", "Description")):
         of_kind = names.where(F.col("kind") == kind).select(F.col("spelling").alias(column), F.col("name").alias("_name"))
+        if of_kind.count() <= BROADCAST_SPELLINGS:
+            of_kind = F.broadcast(of_kind)
         clean = clean.join(of_kind, column, "left").withColumn(column, F.col("_name")).drop("_name")
     return clean
