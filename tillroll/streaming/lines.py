@@ -23,11 +23,19 @@ _ANY_AGE = "36500d"
 
 def invoice_line_stream(spark: SparkSession, landing: str,
                         max_files_per_trigger: int | None = None,
-                        with_line_id: bool = False) -> DataFrame:
-    """A streaming DataFrame of the raw invoice lines landing in ``landing``."""
+                        with_line_id: bool = False,
+                        max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """A streaming DataFrame of the raw invoice lines landing in ``landing``.
+
+    Each micro-batch has a fixed cost, for its state above all.  With many small
+    files, ``max_bytes_per_trigger`` makes fewer batches than
+    a number of files does; only one of the two can be given.
+    """
     reader = spark.readStream.schema(schemas.RAW_LINES).option("maxFileAge", _ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     lines = reader.parquet(landing)
     if with_line_id:
         lines = lines.select(*schemas.RAW_COLUMNS, line_id().alias("line_id"))
