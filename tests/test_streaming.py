@@ -186,3 +186,16 @@ def test_star_follows_bounds_that_later_files_move(spark, folder):
             published = star
             first = batch
     assert as_sets(published) == first  # an older version stays readable
+
+
+@pytest.mark.parametrize("job", ["top_products"])
+def test_totals_of_few_keys_have_few_state_partitions(spark, folder, job):
+    land(spark, f"{folder}/landing", made_up_lines(2))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        getattr(totals, job)(invoice_line_stream(spark, f"{folder}/landing"), f"{folder}/out", f"{folder}/ck").collect()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([p for p in os.listdir(f"{folder}/ck/state/0") if p.isdigit()]) == totals.FEW_KEYS

@@ -27,6 +27,8 @@ from tillroll.streaming.attempts import ATTEMPT, new_attempt, one_attempt_per_ke
 from tillroll.streaming.lines import counts, line_revenue, run_until_caught_up
 
 BATCH = "batch_id"
+#: State partitions of totals by day, month or product. Each costs every micro-batch a task and 40 KB of metrics.
+FEW_KEYS = 16
 
 
 def _write_changes(out: str):
@@ -38,14 +40,24 @@ def _write_changes(out: str):
 
 
 def maintain(lines: DataFrame, keys: list[Column], aggregates: list[Column], out: str,
-             checkpoint: str) -> None:
-    """Run a keyed streaming aggregation until the available input is consumed."""
+             checkpoint: str, partitions: int | None = None) -> None:
+    """Run a keyed streaming aggregation until the available input is consumed.
+
+    The state has as many partitions as any shuffle, but at most ``partitions``.
+    A checkpoint keeps the number it began with.
+    """
     totals = lines.groupBy(*keys).agg(*aggregates)
-    query = (totals.writeStream.outputMode("update")
-             .foreachBatch(_write_changes(out))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
+    writer = (totals.writeStream.outputMode("update")
+              .foreachBatch(_write_changes(out))
+              .option("checkpointLocation", checkpoint)
+              .trigger(availableNow=True))
+    conf = lines.sparkSession.conf
+    before = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(min(int(before), partitions or int(before))))
+    try:
+        query = writer.start()  # takes its own copy of the settings
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)
     run_until_caught_up(query)
 
 
@@ -143,7 +155,7 @@ def top_products(lines: DataFrame, out: str, checkpoint: str, n: int = 10) -> Da
     """Units per description maintained by key; the top ``n`` read from that table."""
     maintain(counts(lines),
              [F.coalesce(F.col("Description"), F.lit(NO_DESCRIPTION)).alias("description")],
-             [F.sum("Quantity").alias("quantity")], out, checkpoint)
+             [F.sum("Quantity").alias("quantity")], out, checkpoint, FEW_KEYS)
     units = current(lines.sparkSession, out, PRODUCT_UNITS, ["description"])
     order = [F.col("quantity").desc(), F.col("description").asc()]
     top = units.orderBy(*order).limit(n)
