@@ -133,7 +133,7 @@ def _revenue_and_lines() -> list[Column]:
 
 def daily_sales(lines: DataFrame, out: str, checkpoint: str) -> DataFrame:
     maintain(counts(lines), [F.to_date("InvoiceDate").alias("invoice_date")],
-             _revenue_and_lines(), out, checkpoint)
+             _revenue_and_lines(), out, checkpoint, FEW_KEYS)
     return current(lines.sparkSession, out, DAILY, ["invoice_date"]).orderBy("invoice_date")
 
 
