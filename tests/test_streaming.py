@@ -188,7 +188,7 @@ def test_star_follows_bounds_that_later_files_move(spark, folder):
     assert as_sets(published) == first  # an older version stays readable
 
 
-@pytest.mark.parametrize("job", ["daily_sales", "top_products"])
+@pytest.mark.parametrize("job", ["daily_sales", "monthly_sales", "top_products"])
 def test_totals_of_few_keys_have_few_state_partitions(spark, folder, job):
     land(spark, f"{folder}/landing", made_up_lines(2))
     before = spark.conf.get("spark.sql.shuffle.partitions")
