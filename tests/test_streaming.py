@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 import tempfile
 from decimal import Decimal
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.operators import cleaning
 from tillroll.operators import dimensions
+from tillroll.session import run_folder
 from tillroll.streaming import late_lines, star_load, totals
 from tillroll.streaming.lines import invoice_line_stream
 
@@ -199,3 +201,11 @@ def test_totals_of_few_keys_have_few_state_partitions(spark, folder, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len([p for p in os.listdir(f"{folder}/ck/state/0") if p.isdigit()]) == totals.FEW_KEYS
+
+
+def test_arriving_lines_are_not_shuffled_to_leave_out_known_files(spark):
+    lines = spark.range(0, 1000, numPartitions=4).select(F.format_string("file%d-%d", F.col("id") % 3, "id").alias("line_id"))
+    fresh = star_load._not_taken_in(lines, f"{run_folder(spark, 'ledger')}/state")
+    assert fresh.count() == 1000
+    shuffled = re.findall(r"Exchange hashpartitioning[^\n]*\n([^\n]*)", fresh._jdf.queryExecution().toString())
+    assert not [rows for rows in shuffled if "line_id" in rows]

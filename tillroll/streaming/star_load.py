@@ -76,12 +76,21 @@ def ledger(spark: SparkSession, root: str) -> DataFrame:
     return entries.join(compacted, FILE, "left_anti").select(*LEDGER.names).unionByName(compacted)
 
 
+def _not_taken_in(batch: DataFrame, root: str) -> DataFrame:
+    """The lines of landed files that aren't in the ledger yet.
+
+    The ledger has a short row for each file.  It goes to the lines, as Spark would
+    shuffle them all where it can't tell the ledger's size.
+    """
+    landed = batch.withColumn(FILE, F.substring_index("line_id", "-", 1))
+    return landed.join(F.broadcast(ledger(batch.sparkSession, root).select(FILE)), FILE, "left_anti")
+
+
 def stage_batch(root: str):
     """A ``foreachBatch`` function that stores the lines of landed files not in the ledger yet."""
     def stage(batch: DataFrame, batch_id: int) -> None:
         attempt = new_attempt()
-        landed = batch.withColumn(FILE, F.substring_index("line_id", "-", 1))
-        fresh = landed.join(ledger(batch.sparkSession, root), FILE, "left_anti")
+        fresh = _not_taken_in(batch, root)
         cleaning.line_total(cleaning.row_rules(fresh)).write.parquet(f"{root}/lines/{ATTEMPT}={attempt}")
         (fresh.select(FILE, "source_file").distinct().withColumn(ATTEMPT, F.lit(attempt))
          .coalesce(1).write.mode("append").parquet(f"{root}/ledger"))
