@@ -1,6 +1,10 @@
 """Plans that keep one task's share of the lines small, whatever the table's files and commonest values."""
 
+import pandas as pd
+from pyspark.sql import functions as F
+
 from tillroll import schemas
+from tillroll.operators.graphs import stored
 from tillroll.operators.retention import duplicate_lines
 from tillroll.operators.spelling import names_by_spelling, with_unified_names
 from tillroll.streaming.lines import invoice_line_stream
@@ -41,3 +45,14 @@ def test_small_files_share_a_micro_batch(spark, data_dir, tmp_path):
          .foreachBatch(lambda batch, number, limit=limit: batches.setdefault(limit, []).append(batch.count()))
          .option("checkpointLocation", f"{tmp_path}/state{limit}").trigger(availableNow=True).start().awaitTermination())
     assert batches[1 << 30] == [12] and len(batches[1]) == 4 and sum(batches[1]) == 12
+
+
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark, tmp_path):
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"rows": [len(batch)], "bytes": [int(batch["text"].str.len().sum())]})
+
+    texts = spark.range(0, 2_000, numPartitions=1).select(F.repeat(F.lit("mug "), 2_500).alias("text"))
+    found = stored(texts.mapInPandas(sizes, "rows long, bytes long"), f"{tmp_path}/sizes").collect()
+    assert sum(row["rows"] for row in found) == 2_000
+    assert max(row["bytes"] for row in found) < 5_000_000

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.sentences import Words, affix_features, groups, read_words
+from tillroll.session import bound_batches
 
 AFFIX_BITS = 17
 TRIGRAM_BITS = 16
@@ -171,6 +172,7 @@ def identify_languages(docs: DataFrame, model: ChainModel, text_col: str = "text
     that are null or have no letter are ``und`` with score 0, and so is every
     text if the model knows no language.  Equal shares go to the earlier name.
     """
+    bound_batches(docs.sparkSession)
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("name string, score double, shares map<string,double>")
